@@ -209,3 +209,125 @@ def daily_end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import jobs
 
     return jobs.daily_end_to_end_run(_store(spark), read_order_feed(spark, source_dir))
+
+
+# Audits and the time dimension ------------------------------------------------
+
+def status_filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+
+    return audits.status_filter_audit(read_order_feed(spark, source_dir))
+
+
+def review_text_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+
+    return audits.review_text_cleaning_audit(read_order_feed(spark, source_dir))
+
+
+def column_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+
+    return audits.column_quality_profile(read_order_feed(spark, source_dir))
+
+
+def customer_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+
+    return audits.customer_attribute_conflicts(silver.silver_customers(_bronze(spark, source_dir)))
+
+
+def product_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+
+    return audits.product_attribute_conflicts(silver.silver_products(_bronze(spark, source_dir)))
+
+
+def order_grain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+
+    return audits.order_grain_violations(silver.silver_orders(_bronze(spark, source_dir)))
+
+
+def preview_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+
+    return audits.preview_orders(_bronze(spark, source_dir))
+
+
+def fact_key_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import audits
+    from ordermart.sources import read_dim_customer_prev, read_dim_product_prev
+
+    return audits.fact_key_lookup_misses(
+        silver.silver_orders(_bronze(spark, source_dir)),
+        read_dim_customer_prev(spark, source_dir),
+        read_dim_product_prev(spark, source_dir),
+    )
+
+
+def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The time dimension, written to the gold layer and read back."""
+    from ordermart.plans import star
+
+    dim = star.dim_time(silver.silver_orders(_bronze(spark, source_dir)))
+    store = _store(spark)
+    store.overwrite(dim, "gold", "dim_tempo")
+    return store.read("gold", "dim_tempo")
+
+
+def fact_orders_with_time_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import star
+
+    orders = silver.silver_orders(_bronze(spark, source_dir))
+    return star.attach_time_key(orders, star.dim_time(orders))
+
+
+# API ingestion ----------------------------------------------------------------
+
+def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.sources import read_api_pages
+
+    return read_api_pages(spark, source_dir)
+
+
+def api_page_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import api
+
+    return api.api_page_plan(_pages(spark, source_dir))
+
+
+def api_accepted_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import api
+
+    return api.api_accepted_pages(_pages(spark, source_dir))
+
+
+def api_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import api
+
+    return api.api_records(_pages(spark, source_dir))
+
+
+def api_corrupt_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import api
+
+    return api.api_corrupt_records(_pages(spark, source_dir))
+
+
+def api_ingest_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import api
+
+    return api.api_ingest_to_bronze(_store(spark), _pages(spark, source_dir))
+
+
+def api_ingest_resume(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import api
+
+    return api.api_ingest_resume(_store(spark), _pages(spark, source_dir))
+
+
+def api_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import api
+
+    return api.api_run_audit(_pages(spark, source_dir))
