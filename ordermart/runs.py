@@ -331,3 +331,53 @@ def api_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import api
 
     return api.api_run_audit(_pages(spark, source_dir))
+
+
+# State, history and upserts ------------------------------------------------------
+
+def order_latest_state_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order state merged into a fresh state table from the whole bronze feed."""
+    from ordermart.plans import state
+
+    return state.merge_order_state(_store(spark), _bronze(spark, source_dir))
+
+
+def order_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import state
+
+    return state.order_status_mix_by_month(_bronze(spark, source_dir))
+
+
+def customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The merged customer dimension, written as the new dimension and read back."""
+    from ordermart.plans import state
+    from ordermart.sources import read_dim_customer_prev
+
+    merged = state.customer_dimension_upsert(read_dim_customer_prev(spark, source_dir), _bronze(spark, source_dir))
+    store = _store(spark)
+    store.overwrite(merged, "gold", "dim_cliente")
+    return store.read("gold", "dim_cliente")
+
+
+def product_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The merged product dimension, written as the new dimension and read back."""
+    from ordermart.plans import state
+    from ordermart.sources import read_dim_product_prev
+
+    merged = state.product_dimension_upsert(read_dim_product_prev(spark, source_dir), _bronze(spark, source_dir))
+    store = _store(spark)
+    store.overwrite(merged, "gold", "dim_produto")
+    return store.read("gold", "dim_produto")
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import state
+
+    return state.customer_history_scd2(_bronze(spark, source_dir))
+
+
+def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the feed's batches to an empty bronze table; one report row per batch."""
+    from ordermart.plans import state
+
+    return state.append_new_batches(_store(spark), read_order_feed(spark, source_dir))

@@ -124,14 +124,18 @@ class TableStore:
         self._commit([(k[0], k[1], [p], n) for k, (p, n) in written.items()], note)
         return {k: n for k, (_, n) in written.items()}
 
-    def append(self, df: DataFrame, layer: str, name: str, note: str | None = None) -> int:
-        """Add rows to a table in one commit; returns the rows appended."""
+    def append_segment(self, df: DataFrame, layer: str, name: str, note: str | None = None) -> tuple[str, int]:
+        """Add rows to a table in one commit; returns the new segment and its rows."""
         cur = self.current(layer, name)
         path, rows = self._write_segment(df, layer, name, None)
         segments = ([] if cur is None else cur[0]) + [path]
         total = rows + (0 if cur is None else cur[1])
         self._commit([(layer, name, segments, total)], note)
-        return rows
+        return path, rows
+
+    def append(self, df: DataFrame, layer: str, name: str, note: str | None = None) -> int:
+        """Add rows to a table in one commit; returns the rows appended."""
+        return self.append_segment(df, layer, name, note)[1]
 
 
 def default_store_root(spark: SparkSession) -> str:
