@@ -381,3 +381,95 @@ def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame
     from ordermart.plans import state
 
     return state.append_new_batches(_store(spark), read_order_feed(spark, source_dir))
+
+
+# Approximate aggregates and the co-purchase graph -------------------------------
+
+def approx_distinct_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import approximate
+
+    return approximate.approx_distinct_customers_by_state(_items(spark, source_dir))
+
+
+def approx_daily_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import approximate
+
+    return approximate.approx_daily_distinct_orders(_bronze(spark, source_dir))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import approximate
+
+    return approximate.approx_delivery_days_quantiles(_items(spark, source_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import approximate
+
+    return approximate.approx_heavy_hitter_products(read_order_feed(spark, source_dir))
+
+
+def product_co_purchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import copurchase
+
+    return copurchase.product_co_purchase_components(_items(spark, source_dir))
+
+
+def product_co_purchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import copurchase
+
+    return copurchase.product_co_purchase_rank(_items(spark, source_dir))
+
+
+# Learning ---------------------------------------------------------------------
+
+def rfm_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import customers
+
+    return customers.rfm_customer_scores(_items(spark, source_dir))
+
+
+def review_score_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import learning
+
+    return learning.review_score_regression(_items(spark, source_dir))
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import learning
+
+    return learning.late_delivery_classifier(items.current_item_rows(_bronze(spark, source_dir)))
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import customers, learning
+
+    return learning.customer_segments_kmeans(customers.rfm_customer_scores(_items(spark, source_dir)))
+
+
+def category_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from ordermart.plans import learning
+    from ordermart.sources import read_dim_product_prev
+
+    b = _bronze(spark, source_dir)
+    prices = (
+        silver.kept_rows(b)
+        .filter(F.col("product_id").isNotNull() & ~F.isnan("price"))
+        .groupBy("product_id")
+        .agg(F.avg("price").alias("avg_price"))
+    )
+    return learning.category_imputation(silver.silver_products(b), prices, read_dim_product_prev(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import learning
+
+    return learning.product_recommendations(_items(spark, source_dir))
+
+
+def weekly_category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import learning
+
+    return learning.weekly_category_demand_forecast(_items(spark, source_dir))
