@@ -473,3 +473,64 @@ def weekly_category_demand_forecast(spark: SparkSession, source_dir: str) -> Dat
     from ordermart.plans import learning
 
     return learning.weekly_category_demand_forecast(_items(spark, source_dir))
+
+
+# Streaming ------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.streaming.source import read_feed_stream
+
+    return read_feed_stream(spark, source_dir)
+
+
+def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into bronze until caught up; return what bronze holds."""
+    from ordermart.streaming import jobs as sj
+
+    store = _store(spark)
+    sj.stream_bronze_ingest(_stream(spark, source_dir), store)
+    return sj.read_stream_bronze(store).select(
+        "order_id", "customer_id", "product_id", "order_status", "order_purchase_timestamp",
+        "price", "freight_value", "review_score", "batch_id", "landed_at", "ingestion_timestamp",
+    )
+
+
+def stream_order_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans.state import STATE_TABLE
+    from ordermart.streaming import jobs as sj
+
+    store = _store(spark)
+    sj.stream_order_state_upsert(_stream(spark, source_dir), store)
+    return store.read(*STATE_TABLE)
+
+
+def stream_hourly_orders_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.streaming import jobs as sj
+
+    store = _store(spark)
+    sj.stream_hourly_orders_watermark(_stream(spark, source_dir), store)
+    return sj.hourly_orders_result(store)
+
+
+def stream_late_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.streaming import jobs as sj
+
+    store = _store(spark)
+    sj.stream_late_record_quarantine(_stream(spark, source_dir), store)
+    return store.read(*sj.QUARANTINE)
+
+
+def stream_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.streaming import jobs as sj
+
+    store = _store(spark)
+    sj.stream_dedup_records(_stream(spark, source_dir), store)
+    return store.read(*sj.DEDUP_KEPT)
+
+
+def stream_revenue_by_state_running(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.streaming import jobs as sj
+
+    store = _store(spark)
+    sj.stream_revenue_by_state_running(_stream(spark, source_dir), store)
+    return store.read(*sj.REVENUE_TOTALS)

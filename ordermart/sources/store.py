@@ -124,14 +124,41 @@ class TableStore:
         self._commit([(k[0], k[1], [p], n) for k, (p, n) in written.items()], note)
         return {k: n for k, (_, n) in written.items()}
 
+    def write(
+        self,
+        overwrites: dict[tuple[str, str], DataFrame] | None = None,
+        appends: dict[tuple[str, str], DataFrame] | None = None,
+        note: str | None = None,
+    ) -> dict[tuple[str, str], tuple[str, int]]:
+        """Overwrite some tables and append to others, all in one commit.
+
+        Returns the new segment and its row count per table.
+        """
+        overwrites = overwrites or {}
+        appends = appends or {}
+        entries = []
+        written: dict[tuple[str, str], tuple[str, int]] = {}
+        for (layer, name), df in overwrites.items():
+            path, rows = self._write_segment(df, layer, name, None)
+            entries.append((layer, name, [path], rows))
+            written[(layer, name)] = (path, rows)
+        for (layer, name), df in appends.items():
+            cur = self.current(layer, name)
+            path, rows = self._write_segment(df, layer, name, None)
+            segments = ([] if cur is None else cur[0]) + [path]
+            entries.append((layer, name, segments, rows + (0 if cur is None else cur[1])))
+            written[(layer, name)] = (path, rows)
+        self._commit(entries, note)
+        return written
+
+    def has_note(self, note: str) -> bool:
+        """True when some commit carries ``note`` (used to skip replayed work)."""
+        commits = self._commits()
+        return commits is not None and commits.filter(F.col("note") == note).limit(1).count() > 0
+
     def append_segment(self, df: DataFrame, layer: str, name: str, note: str | None = None) -> tuple[str, int]:
         """Add rows to a table in one commit; returns the new segment and its rows."""
-        cur = self.current(layer, name)
-        path, rows = self._write_segment(df, layer, name, None)
-        segments = ([] if cur is None else cur[0]) + [path]
-        total = rows + (0 if cur is None else cur[1])
-        self._commit([(layer, name, segments, total)], note)
-        return path, rows
+        return self.write(appends={(layer, name): df}, note=note)[(layer, name)]
 
     def append(self, df: DataFrame, layer: str, name: str, note: str | None = None) -> int:
         """Add rows to a table in one commit; returns the rows appended."""
