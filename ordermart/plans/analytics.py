@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money_sum
 from ordermart.plans.common import month_label
+from ordermart.plans.sql_parts import sql_money_sum, with_base
 
 PURCHASE = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"
@@ -358,3 +359,152 @@ def late_arrival_profile(bronze: DataFrame) -> DataFrame:
         )
     )
 
+
+
+# Reference SQL (DuckDB) of each query, compared with the DataFrame code in tests.
+
+REVENUE_BY_STATE_CATEGORY_YEAR_SQL = with_base(f"""
+SELECT customer_state, product_category_name, CAST(year(order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       count(DISTINCT order_id) AS orders, count(*) AS items,
+       {sql_money_sum('price')} AS revenue, {sql_money_sum('freight_value')} AS freight
+FROM items WHERE order_purchase_timestamp IS NOT NULL
+GROUP BY ALL
+""")
+
+MONTHLY_REVENUE_SQL = with_base(f"""
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS ANO_MES, count(DISTINCT order_id) AS orders,
+       {sql_money_sum('price')} AS revenue,
+       CAST({sql_money_sum('price')} AS DOUBLE) / count(DISTINCT order_id) AS avg_order_value
+FROM items WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+""")
+
+WEEKLY_ORDER_COUNTS_SQL = with_base("""
+SELECT CAST(isoyear(d) AS INTEGER) AS iso_year, CAST(week(d) AS INTEGER) AS iso_week,
+       CAST(date_trunc('week', d) AS DATE) AS week_start, count(*) AS orders
+FROM (SELECT order_id, CAST(min(order_purchase_timestamp) AS DATE) AS d FROM items
+      WHERE order_purchase_timestamp IS NOT NULL GROUP BY order_id)
+GROUP BY ALL
+""")
+
+_ORDER_FACTS_SQL = """
+orders AS (
+  SELECT order_id, min(customer_state) AS customer_state, min(order_purchase_timestamp) AS purchased,
+         max(order_delivered_customer_date) AS delivered, max(order_estimated_delivery_date) AS estimated,
+         max(CASE WHEN NOT isnan(review_score) THEN review_score END) AS score
+  FROM items GROUP BY order_id
+)"""
+
+DELIVERY_DELAY_BY_STATE_SQL = with_base(f"""
+WITH {_ORDER_FACTS_SQL.strip()},
+d AS (SELECT customer_state, datediff('day', CAST(estimated AS DATE), CAST(delivered AS DATE)) AS delay
+      FROM orders WHERE delivered IS NOT NULL AND estimated IS NOT NULL)
+SELECT customer_state, count(*) AS delivered_orders, avg(delay) AS avg_delay_days,
+       count(*) FILTER (WHERE delay > 0) AS late_orders, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY customer_state
+""")
+
+ON_TIME_RATE_BY_MONTH_SQL = with_base(f"""
+WITH {_ORDER_FACTS_SQL.strip()}
+SELECT strftime(purchased, '%Y-%m') AS ANO_MES, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE CAST(delivered AS DATE) <= CAST(estimated AS DATE)) AS on_time_orders,
+       (count(*) FILTER (WHERE CAST(delivered AS DATE) <= CAST(estimated AS DATE)))::DOUBLE / count(*) AS on_time_rate
+FROM orders WHERE delivered IS NOT NULL AND estimated IS NOT NULL AND purchased IS NOT NULL GROUP BY 1
+""")
+
+REVIEW_SCORE_BY_CATEGORY_SQL = with_base("""
+WITH pairs AS (
+  SELECT order_id, product_category_name, max(CASE WHEN NOT isnan(review_score) THEN review_score END) AS score
+  FROM items GROUP BY order_id, product_category_name
+)
+SELECT product_category_name, count(*) AS reviewed_orders, avg(score) AS avg_score,
+       count(*) FILTER (WHERE score <= 2) AS low_scores, (count(*) FILTER (WHERE score = 5))::DOUBLE / count(*) AS share_five
+FROM pairs WHERE score IS NOT NULL GROUP BY product_category_name
+""")
+
+REVIEW_SCORE_BY_DELAY_BUCKET_SQL = with_base(f"""
+WITH {_ORDER_FACTS_SQL.strip()},
+d AS (SELECT datediff('day', CAST(estimated AS DATE), CAST(delivered AS DATE)) AS delay, score FROM orders
+      WHERE delivered IS NOT NULL AND estimated IS NOT NULL AND score IS NOT NULL)
+SELECT CASE WHEN delay <= -7 THEN 'early_7plus' WHEN delay <= -1 THEN 'early' WHEN delay = 0 THEN 'on_time'
+            WHEN delay <= 7 THEN 'late_1_7' WHEN delay <= 30 THEN 'late_8_30' ELSE 'late_31plus' END AS delay_bucket,
+       count(*) AS orders, avg(score) AS avg_score, (count(*) FILTER (WHERE score <= 2))::DOUBLE / count(*) AS low_share
+FROM d GROUP BY 1
+""")
+
+TOP_PRODUCTS_BY_REVENUE_PER_CATEGORY_SQL = with_base(f"""
+WITH p AS (
+  SELECT product_category_name, product_id, {sql_money_sum('price')} AS revenue, count(*) AS items
+  FROM items WHERE product_id IS NOT NULL GROUP BY ALL
+), r AS (SELECT *, CAST(rank() OVER (PARTITION BY product_category_name ORDER BY revenue DESC) AS INTEGER) AS rank FROM p)
+SELECT product_category_name, product_id, revenue, items, rank FROM r WHERE rank <= 10
+""")
+
+TOP_CUSTOMERS_BY_SPEND_SQL = with_base(f"""
+WITH c AS (
+  SELECT customer_id, CAST({sql_money_sum('price')} + {sql_money_sum('freight_value')} AS DECIMAL(18,2)) AS spend,
+         count(DISTINCT order_id) AS orders
+  FROM items WHERE customer_id IS NOT NULL GROUP BY customer_id
+), r AS (SELECT *, CAST(rank() OVER (ORDER BY spend DESC) AS INTEGER) AS rank FROM c)
+SELECT customer_id, spend, orders, rank FROM r WHERE rank <= 100
+""")
+
+CUSTOMER_REPEAT_RATE_BY_STATE_SQL = with_base("""
+WITH c AS (SELECT customer_id, count(DISTINCT order_id) AS orders, min(customer_state) AS customer_state
+           FROM items WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_state, count(*) AS customers, count(*) FILTER (WHERE orders >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE orders >= 2))::DOUBLE / count(*) AS repeat_rate
+FROM c GROUP BY customer_state
+""")
+
+FREIGHT_RATIO_BY_STATE_SQL = with_base(f"""
+WITH g AS (
+  SELECT customer_state, count(*) AS items, {sql_money_sum('price')} AS total_price,
+         {sql_money_sum('freight_value')} AS total_freight, count(*) FILTER (WHERE freight_value = 0) AS free_freight_items
+  FROM items WHERE price IS NOT NULL AND NOT isnan(price) AND freight_value IS NOT NULL AND NOT isnan(freight_value)
+  GROUP BY customer_state
+)
+SELECT customer_state, items, total_price, total_freight,
+       CASE WHEN total_price <> 0 THEN total_freight::DOUBLE / total_price::DOUBLE END AS freight_ratio, free_freight_items
+FROM g
+""")
+
+COHORT_RETENTION_MONTHLY_SQL = with_base("""
+WITH a AS (SELECT DISTINCT customer_id, date_trunc('month', CAST(order_purchase_timestamp AS DATE)) AS m
+           FROM items WHERE customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS c FROM a GROUP BY customer_id),
+s AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY c),
+o AS (SELECT f.c, CAST(datediff('month', f.c, a.m) AS INTEGER) AS month_offset, count(*) AS active
+      FROM a JOIN f USING (customer_id) GROUP BY ALL)
+SELECT strftime(o.c, '%Y-%m') AS cohort, month_offset, cohort_size, active, active::DOUBLE / cohort_size AS retention
+FROM o JOIN s USING (c)
+""")
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_base(f"""
+WITH b AS (SELECT order_id, CAST(count(*) AS INTEGER) AS basket_size, {sql_money_sum('price')} AS revenue
+           FROM items WHERE order_id IS NOT NULL GROUP BY order_id),
+s AS (SELECT basket_size, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue FROM b GROUP BY basket_size)
+SELECT basket_size, orders, revenue, orders::DOUBLE / sum(orders) OVER () AS share_of_orders FROM s
+""")
+
+CATEGORY_SIZE_FREIGHT_SQL = with_base("""
+WITH r AS (SELECT product_category_name, product_weight_g AS w, freight_value AS f,
+                  product_length_cm * product_height_cm * product_width_cm AS v
+           FROM item_rows
+           WHERE freight_value IS NOT NULL AND NOT isnan(freight_value)
+             AND product_weight_g IS NOT NULL AND NOT isnan(product_weight_g)
+             AND product_length_cm IS NOT NULL AND NOT isnan(product_length_cm)
+             AND product_height_cm IS NOT NULL AND NOT isnan(product_height_cm)
+             AND product_width_cm IS NOT NULL AND NOT isnan(product_width_cm))
+SELECT product_category_name, count(*) AS items, avg(w) AS avg_weight_g, avg(v) AS avg_volume_cm3, avg(f) AS avg_freight,
+       CASE WHEN sum(w) <> 0 THEN sum(f) / (sum(w) / 1000.0) END AS freight_per_kg
+FROM r GROUP BY product_category_name
+""")
+
+LATE_ARRIVAL_PROFILE_SQL = with_base("""
+WITH r AS (SELECT landed_at, CAST(floor(epoch(landed_at - order_purchase_timestamp) / 86400.0) AS INTEGER) AS lag
+           FROM bronze WHERE order_purchase_timestamp IS NOT NULL)
+SELECT strftime(landed_at, '%Y-%m') AS landing_month, count(*) AS rows, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 7) AS over_7, count(*) FILTER (WHERE lag > 30) AS over_30,
+       count(*) FILTER (WHERE lag > 365) AS over_365
+FROM r GROUP BY 1
+""")

@@ -25,13 +25,12 @@ from ordermart.plans.common import load_time, month_label
 from ordermart.sources.store import TableStore
 
 AtType = str | _dt.datetime | None
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _LONG_MAX = 9_223_372_036_854_775_807
 
 
 def micros(c: Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp (no zone involved)."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, c)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
 # Order state ------------------------------------------------------------------
