@@ -173,3 +173,48 @@ def api_run_audit(responses: DataFrame) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB), compared with the DataFrame code in tests. Bare NaN
+# tokens are not JSON, so bodies are read with them replaced by null; that
+# changes no envelope field and no record count.
+_RESPONSES_SQL = """
+r AS (
+  SELECT run_id, page, response_id, status, fetched_at,
+         CASE WHEN status = 200 AND json_valid(replace(body, 'NaN', 'null')) THEN replace(body, 'NaN', 'null') END AS j
+  FROM api_pages
+),
+env AS (
+  SELECT *, j IS NOT NULL AND json_type(j) = 'OBJECT' AND (json_extract_string(j, '$.pagina') IS NOT NULL
+         OR json_extract_string(j, '$.total_linhas') IS NOT NULL OR json_extract_string(j, '$.linhas_por_pagina') IS NOT NULL
+         OR json_extract_string(j, '$.dados') IS NOT NULL) AS is_env
+  FROM r
+),
+first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at, response_id) AS k FROM env) WHERE k = 1
+),
+plan AS (
+  SELECT runs.run_id,
+         CASE WHEN f.is_env THEN coalesce(CAST(json_extract_string(f.j, '$.total_linhas') AS BIGINT), 0) END AS total_rows,
+         CASE WHEN f.is_env THEN coalesce(CAST(json_extract_string(f.j, '$.linhas_por_pagina') AS INTEGER), 1) END AS page_size
+  FROM (SELECT DISTINCT run_id FROM api_pages) runs LEFT JOIN first f ON f.run_id = runs.run_id AND f.page = 1
+),
+plan2 AS (
+  SELECT run_id, total_rows, page_size,
+         CASE WHEN page_size <> 0 THEN CAST(ceil(total_rows / page_size) AS BIGINT) END AS planned_pages,
+         CASE WHEN total_rows IS NULL THEN 'first_page_failed' WHEN page_size = 0 THEN 'zero_page_size' END AS plan_error
+  FROM plan
+)"""
+
+API_PAGE_PLAN_SQL = f"WITH {_RESPONSES_SQL.strip()}\nSELECT run_id, total_rows, page_size, planned_pages, plan_error FROM plan2"
+
+API_ACCEPTED_PAGES_SQL = f"""WITH {_RESPONSES_SQL.strip()},
+good AS (SELECT run_id, page, response_id, CAST(json_array_length(j, '$.dados') AS INTEGER) AS records FROM first
+         WHERE coalesce(json_array_length(j, '$.dados'), 0) > 0),
+cand AS (SELECT run_id, page + 1 AS page FROM good UNION SELECT DISTINCT run_id, 1 FROM api_pages),
+stop AS (SELECT c.run_id, min(c.page) - 1 AS k FROM cand c
+         WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.run_id = c.run_id AND g.page = c.page) GROUP BY c.run_id),
+lim AS (SELECT s.run_id, least(s.k, CASE WHEN p.plan_error IS NULL THEN greatest(1, p.planned_pages) END) AS last_page
+        FROM stop s JOIN plan2 p USING (run_id))
+SELECT g.run_id, g.page, g.response_id, g.records FROM good g JOIN lim l USING (run_id) WHERE g.page <= l.last_page
+"""

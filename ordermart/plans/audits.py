@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ordermart.functions import is_kept_status
 from ordermart.operators.rows import preview
 from ordermart.plans.silver import ORDER_COLUMNS, kept_rows
+from ordermart.plans.sql_parts import nan_safe, with_base
 
 PLACEHOLDERS = ["nan", "nat", "null", "n/a"]
 
@@ -166,3 +167,81 @@ def fact_key_lookup_misses(orders: DataFrame, customers_prev: DataFrame, product
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) of the audits, compared with the DataFrame code in tests.
+STATUS_FILTER_AUDIT_SQL = """
+SELECT order_status AS status, count(*) AS rows, coalesce(order_status IS NOT NULL AND order_status <> 'unavailable', false) AS kept
+FROM order_feed GROUP BY order_status
+"""
+
+REVIEW_TEXT_CLEANING_AUDIT_SQL = """
+WITH k AS (SELECT * FROM order_feed WHERE order_status IS NOT NULL AND order_status <> 'unavailable'),
+u AS (
+  SELECT 'review_comment_title' AS "column", review_comment_title AS v FROM k
+  UNION ALL SELECT 'review_comment_message', review_comment_message FROM k
+),
+c AS (SELECT "column", CASE WHEN v IS NULL THEN 'null' WHEN trim(v, ' ') = '' THEN 'blank'
+                          WHEN lower(trim(v, ' ')) = 'nan' THEN 'nan' ELSE 'kept' END AS value_class FROM u)
+SELECT "column", value_class, count(*) AS rows, value_class <> 'kept' AS replaced FROM c GROUP BY ALL
+"""
+
+
+def _quality_sql() -> str:
+    from ordermart.schemas import ORDER_FEED_SCHEMA
+
+    parts = []
+    for f in ORDER_FEED_SCHEMA.fields:
+        c = f.name
+        is_double = isinstance(f.dataType, T.DoubleType)
+        is_text = isinstance(f.dataType, T.StringType)
+        nans = f"count(*) FILTER (WHERE isnan({c}))" if is_double else "0"
+        blanks = f"count(*) FILTER (WHERE trim({c}, ' ') = '')" if is_text else "0"
+        ph = f"count(*) FILTER (WHERE lower(trim({c}, ' ')) IN ('nan', 'nat', 'null', 'n/a'))" if is_text else "0"
+        parts.append(
+            f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"CAST({nans} AS BIGINT) AS nans, CAST({blanks} AS BIGINT) AS blanks, CAST({ph} AS BIGINT) AS placeholders, "
+            f"count(DISTINCT {c}) AS distinct_values FROM order_feed"
+        )
+    return nan_safe("\nUNION ALL\n".join(parts))
+
+
+COLUMN_QUALITY_PROFILE_SQL = _quality_sql()
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = with_base("""
+WITH s AS (SELECT DISTINCT customer_id, customer_city, customer_state, customer_zip_code_prefix FROM kept)
+SELECT customer_id, count(*) AS versions,
+       coalesce(list_sort(list_distinct(list(customer_city) FILTER (WHERE customer_city IS NOT NULL))), []) AS cities
+FROM s GROUP BY customer_id HAVING count(*) > 1
+""")
+
+PRODUCT_ATTRIBUTE_CONFLICTS_SQL = with_base("""
+WITH s AS (SELECT DISTINCT product_id, product_category_name, product_photos_qty, product_weight_g,
+                  product_length_cm, product_height_cm, product_width_cm FROM kept)
+SELECT product_id, count(*) AS versions,
+       coalesce(list_sort(list_distinct(list(product_photos_qty) FILTER (WHERE product_photos_qty IS NOT NULL))), []) AS photo_counts
+FROM s GROUP BY product_id HAVING count(*) > 1
+""")
+
+ORDER_GRAIN_VIOLATIONS_SQL = with_base(f"""
+WITH o AS (SELECT {", ".join(ORDER_COLUMNS)} FROM kept),
+d AS (SELECT order_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM o) GROUP BY order_id)
+SELECT o.order_id, count(*) AS rows, count(DISTINCT o.product_id) AS distinct_products,
+       count(*) - any_value(d.distinct_rows) AS exact_repeats,
+       coalesce(list_sort(list_distinct(list(o.order_status) FILTER (WHERE o.order_status IS NOT NULL))), []) AS statuses
+FROM o JOIN d ON o.order_id IS NOT DISTINCT FROM d.order_id
+GROUP BY o.order_id HAVING count(*) >= 2
+""")
+
+PREVIEW_ORDERS_SQL = with_base("""
+SELECT order_id, product_id, order_status, order_purchase_timestamp, price, batch_id FROM bronze
+ORDER BY order_id NULLS LAST, product_id NULLS LAST, batch_id NULLS LAST LIMIT 5
+""")
+
+FACT_KEY_LOOKUP_MISSES_SQL = with_base("""
+SELECT order_id, 'customer' AS missing, count(*) AS rows FROM kept k
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer_prev d WHERE d.customer_id = k.customer_id) GROUP BY order_id
+UNION ALL
+SELECT order_id, 'product' AS missing, count(*) AS rows FROM kept k
+WHERE NOT EXISTS (SELECT 1 FROM dim_product_prev d WHERE d.product_id = k.product_id) GROUP BY order_id
+""")

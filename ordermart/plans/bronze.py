@@ -65,3 +65,21 @@ def unparsed_values(feed: DataFrame) -> DataFrame:
         )
     )
     return wide.select(stacked.alias("s")).select("s.*").filter(F.col("unparsed") > 0)
+
+
+def _unparsed_sql() -> str:
+    from ordermart.plans.sql_parts import nan_safe, sql_photos, sql_timestamp
+
+    parts = []
+    for c in TIMESTAMP_COLUMNS + DATE_COLUMNS:
+        bad = f"{c} IS NOT NULL AND lower(trim({c}, ' ')) NOT IN ('', 'nan', 'nat') AND ({sql_timestamp(c)}) IS NULL"
+        parts.append(f"SELECT '{c}' AS \"column\", count(*) AS unparsed, min({c}) AS example FROM order_feed WHERE {bad}")
+    photo_bad = "product_photos_qty IS NOT NULL AND NOT isnan(product_photos_qty) AND (" + sql_photos("product_photos_qty") + ") IS NULL"
+    parts.append(
+        "SELECT 'product_photos_qty', count(*), min(printf('%.1f', product_photos_qty)) FROM order_feed WHERE " + photo_bad
+    )
+    return nan_safe("SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE unparsed > 0")
+
+
+# Reference SQL (DuckDB), compared with the DataFrame code in tests.
+BRONZE_UNPARSED_VALUES_SQL = _unparsed_sql()

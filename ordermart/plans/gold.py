@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ordermart.functions import money
 from ordermart.operators.keys import assign_surrogate_keys, lookup_keys
 from ordermart.plans.common import load_time
+from ordermart.plans.sql_parts import sql_money, with_base
 from ordermart.schemas import GOLD_DECIMAL
 
 TS = T.TimestampNTZType()
@@ -294,3 +295,89 @@ def build_gold(silver: dict[str, DataFrame], at: AtType = None) -> GoldBuild:
     return GoldBuild(
         {"dim_cliente": customers, "dim_produto": products, "dim_revisao": reviews, "fato_pedidos": fact}, True
     )
+
+
+# Reference SQL (DuckDB), compared with the DataFrame code in tests.
+_SILVER_CTES = """
+sc AS (SELECT DISTINCT customer_id, customer_city, customer_state, customer_zip_code_prefix FROM kept),
+sp AS (SELECT DISTINCT product_id, product_category_name, product_photos_qty AS photos_qty, product_weight_g AS weight_g,
+              product_length_cm AS length_cm, product_height_cm AS height_cm, product_width_cm AS width_cm FROM kept),
+sr AS (SELECT DISTINCT order_id, review_score,
+              CASE WHEN review_comment_title IS NULL OR lower(trim(review_comment_title, ' ')) IN ('', 'nan') THEN 'Não informado' ELSE review_comment_title END AS review_comment_title,
+              CASE WHEN review_comment_message IS NULL OR lower(trim(review_comment_message, ' ')) IN ('', 'nan') THEN 'Não informado' ELSE review_comment_message END AS review_comment_message,
+              review_creation_date, review_answer_timestamp FROM kept),
+so AS (SELECT * FROM kept)"""
+
+
+def _violations_sql(table: str, src: str, key: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, 'not_null' AS \"check\", '{column}' AS \"column\", CAST(NULL AS VARCHAR) AS key_value, "
+        f"count(*) AS rows FROM {src} WHERE {key} IS NULL HAVING count(*) > 0\n"
+        f"UNION ALL SELECT '{table}', 'unique', '{column}', {key}, count(*) FROM {src} WHERE {key} IS NOT NULL "
+        f"GROUP BY {key} HAVING count(*) > 1"
+    )
+
+
+def _missing_sql(dim: str, fk: str, nk: str, sk: str) -> str:
+    return (
+        f"SELECT 'fato_pedidos', 'missing_key', '{sk}', order_id, count(*) FROM so "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{nk} = so.{fk}) GROUP BY order_id"
+    )
+
+
+_VIOLATIONS = "\nUNION ALL\n".join(
+    [
+        _violations_sql("dim_cliente", "sc", "customer_id", "customer_id"),
+        _violations_sql("dim_produto", "sp", "product_id", "product_id"),
+        _violations_sql("dim_revisao", "sr", "order_id", "order_id_nk"),
+        _violations_sql("fato_pedidos", "so", "order_id", "order_id"),
+        _missing_sql("sc", "customer_id", "customer_id", "cliente_sk"),
+        _missing_sql("sp", "product_id", "product_id", "produto_sk"),
+        _missing_sql("sr", "order_id", "order_id", "revisao_sk"),
+    ]
+)
+
+GOLD_LOAD_VALIDATION_SQL = with_base(f"WITH {_SILVER_CTES.strip()}\n{_VIOLATIONS}")
+
+
+def _gate(src: str, key: str) -> str:
+    return f"(SELECT count(*) FROM (SELECT {key} FROM {src} GROUP BY {key} HAVING count(*) > 1 OR {key} IS NULL)) = 0"
+
+
+DIM_CUSTOMER_SQL = with_base(f"""
+WITH {_SILVER_CTES.strip()}
+SELECT row_number() OVER (ORDER BY customer_id) AS cliente_sk, customer_id, customer_city, customer_state,
+       customer_zip_code_prefix, TIMESTAMP '2025-01-01 00:00:00' AS ingestion_timestamp
+FROM sc WHERE {_gate('sc', 'customer_id')}
+""")
+
+DIM_PRODUCT_SQL = with_base(f"""
+WITH {_SILVER_CTES.strip()}
+SELECT row_number() OVER (ORDER BY product_id) AS produto_sk, product_id, product_category_name, photos_qty,
+       {sql_money('weight_g')} AS weight_g, {sql_money('length_cm')} AS length_cm, {sql_money('height_cm')} AS height_cm,
+       {sql_money('width_cm')} AS width_cm, TIMESTAMP '2025-01-01 00:00:00' AS ingestion_timestamp
+FROM sp WHERE {_gate('sp', 'product_id')}
+""")
+
+DIM_REVIEW_SQL = with_base(f"""
+WITH {_SILVER_CTES.strip()}
+SELECT row_number() OVER (ORDER BY order_id) AS revisao_sk, order_id AS order_id_nk, {sql_money('review_score')} AS review_score,
+       review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp,
+       TIMESTAMP '2025-01-01 00:00:00' AS ingestion_timestamp
+FROM sr WHERE {_gate('sr', 'order_id')}
+""")
+
+FACT_ORDERS_SQL = with_base(f"""
+WITH {_SILVER_CTES.strip()},
+v AS ({_VIOLATIONS}),
+dc AS (SELECT row_number() OVER (ORDER BY customer_id) AS cliente_sk, customer_id FROM sc),
+dp AS (SELECT row_number() OVER (ORDER BY product_id) AS produto_sk, product_id FROM sp),
+dr AS (SELECT row_number() OVER (ORDER BY order_id) AS revisao_sk, order_id FROM sr)
+SELECT row_number() OVER (ORDER BY so.order_id) AS fato_pedido_sk, so.order_id, dc.cliente_sk, dp.produto_sk, dr.revisao_sk,
+       order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+       order_delivered_customer_date, order_estimated_delivery_date, {sql_money('price')} AS price,
+       {sql_money('freight_value')} AS freight_value, TIMESTAMP '2025-01-01 00:00:00' AS ingestion_timestamp
+FROM so LEFT JOIN dc ON so.customer_id = dc.customer_id LEFT JOIN dp ON so.product_id = dp.product_id
+     LEFT JOIN dr ON so.order_id = dr.order_id
+WHERE (SELECT count(*) FROM v) = 0
+""")

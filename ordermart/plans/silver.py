@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import fill_missing_text, is_kept_status
 from ordermart.operators.rows import extract_entity
+from ordermart.plans.sql_parts import with_base
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_city", "customer_state", "customer_zip_code_prefix"]
 PRODUCT_MAPPING = {
@@ -89,3 +90,37 @@ def silver_tables(bronze: DataFrame) -> dict[str, DataFrame]:
         "tb_pedidos": silver_orders(bronze),
     }
 
+
+
+# Reference SQL (DuckDB) of the silver tables, compared with the DataFrame code in tests.
+_MISSING = "'Não informado'"
+
+
+def _sql_fill(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR lower(trim({c}, ' ')) IN ('', 'nan') THEN {_MISSING} ELSE {c} END"
+
+
+SILVER_CUSTOMERS_SQL = with_base(
+    "SELECT DISTINCT customer_id, customer_city, customer_state, customer_zip_code_prefix FROM kept"
+)
+SILVER_PRODUCTS_SQL = with_base(
+    "SELECT DISTINCT product_id, product_category_name, product_photos_qty AS photos_qty, product_weight_g AS weight_g, "
+    "product_length_cm AS length_cm, product_height_cm AS height_cm, product_width_cm AS width_cm FROM kept"
+)
+SILVER_REVIEWS_SQL = with_base(
+    f"SELECT DISTINCT order_id, review_score, {_sql_fill('review_comment_title')} AS review_comment_title, "
+    f"{_sql_fill('review_comment_message')} AS review_comment_message, review_creation_date, review_answer_timestamp FROM kept"
+)
+SILVER_ORDERS_SQL = with_base("SELECT " + ", ".join(ORDER_COLUMNS) + " FROM kept")
+BRONZE_ORDERS_SQL = with_base("SELECT * FROM bronze")
+CURRENT_ORDER_ITEMS_SQL = with_base("SELECT * FROM items")
+REVIEW_ANSWER_LATENCY_BY_MONTH_SQL = with_base(f"""
+WITH r AS (SELECT DISTINCT order_id, review_score, {_sql_fill('review_comment_title')} AS t,
+                  {_sql_fill('review_comment_message')} AS m, review_creation_date, review_answer_timestamp FROM kept),
+h AS (SELECT review_creation_date AS d,
+             epoch(review_answer_timestamp - CAST(review_creation_date AS TIMESTAMP)) / 3600.0 AS h
+      FROM r WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL)
+SELECT strftime(d, '%Y-%m') AS ANO_MES, count(*) AS reviews, avg(h) AS avg_latency_hours, max(h) AS max_latency_hours,
+       count(*) FILTER (WHERE h < 0) AS negative
+FROM h GROUP BY 1
+""")

@@ -9,6 +9,8 @@ implementation to run in production.
 
 from __future__ import annotations
 
+import re
+
 from ordermart.schemas import DATE_COLUMNS, FEED_COLUMNS, TIMESTAMP_COLUMNS
 
 # Feed timestamp forms: wall clock, date only, and ISO-8601 UTC ending in Z.
@@ -27,7 +29,7 @@ def sql_timestamp(c: str) -> str:
 
 
 def sql_money(c: str) -> str:
-    return f"CASE WHEN NOT isnan({c}) THEN CAST(round({c}, 2) AS DECIMAL(18,2)) END"
+    return f"CASE WHEN NOT isnan({c}) THEN try_cast(round({c}, 2) AS DECIMAL(18,2)) END"
 
 
 def sql_money_sum(c: str) -> str:
@@ -78,9 +80,19 @@ items AS (
 """
 
 
+def nan_safe(sql: str) -> str:
+    """Rewrite ``isnan(x)`` as a test on the text form of ``x``.
+
+    DuckDB's ``isnan`` misses the NaNs of some Parquet files when it is
+    evaluated inside a scan; the text form of a NaN double is reliably
+    ``nan`` (or ``-nan``).
+    """
+    return re.sub(r"isnan\(([^()]+)\)", r"(lower(CAST(\1 AS VARCHAR)) LIKE '%nan')", sql)
+
+
 def with_base(body: str) -> str:
     """A full query: the base CTEs followed by ``body`` (which may add more CTEs)."""
     body = body.strip()
     if body.upper().startswith("WITH "):
-        return "WITH " + BASE_CTES.strip() + ",\n" + body[5:]
-    return "WITH " + BASE_CTES.strip() + "\n" + body
+        return nan_safe("WITH " + BASE_CTES.strip() + ",\n" + body[5:])
+    return nan_safe("WITH " + BASE_CTES.strip() + "\n" + body)

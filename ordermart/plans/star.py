@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.plans.analytics import iso_week_fields
+from ordermart.plans.sql_parts import with_base
 
 
 def dim_time(orders: DataFrame, ts_col: str = "order_purchase_timestamp") -> DataFrame:
@@ -47,3 +48,19 @@ def attach_time_key(orders: DataFrame, time_dim: DataFrame, ts_col: str = "order
         orders.join(keys, F.col(ts_col).cast("date") == F.col("__d"), "left")
         .select("order_id", "customer_id", "product_id", "price", "tempo_sk")
     )
+
+
+# Reference SQL (DuckDB), compared with the DataFrame code in tests.
+DIM_TIME_SQL = with_base("""
+WITH b AS (SELECT CAST(min(order_purchase_timestamp) AS DATE) AS lo, CAST(max(order_purchase_timestamp) AS DATE) AS hi FROM kept),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS DATA FROM b WHERE lo IS NOT NULL)
+SELECT CAST(strftime(DATA, '%Y%m%d') AS BIGINT) AS tempo_sk, DATA, strftime(DATA, '%Y') AS ANO,
+       strftime(DATA, '%Y-%m') AS ANO_MES, strftime(DATA, '%d') AS DIA, lpad(CAST(week(DATA) AS VARCHAR), 2, '0') AS SEMANA
+FROM d
+""")
+
+FACT_ORDERS_WITH_TIME_KEY_SQL = with_base("""
+SELECT order_id, customer_id, product_id, price,
+       CASE WHEN order_purchase_timestamp IS NOT NULL THEN CAST(strftime(order_purchase_timestamp, '%Y%m%d') AS BIGINT) END AS tempo_sk
+FROM kept
+""")

@@ -22,6 +22,7 @@ from ordermart.operators.rows import latest_batch_rows
 from ordermart.operators.sequences import next_run_value, run_starts
 from ordermart.plans.bronze import bronze_orders
 from ordermart.plans.common import load_time, month_label
+from ordermart.plans.sql_parts import sql_money_sum, with_base
 from ordermart.sources.store import TableStore
 
 AtType = str | _dt.datetime | None
@@ -255,3 +256,120 @@ def append_new_batches(store: TableStore, feed: DataFrame, at: AtType = None) ->
 def seed_bronze(store: TableStore, feed: DataFrame, loaded_upto: int, at: AtType = None) -> None:
     """Start bronze with every row of batches up to ``loaded_upto``."""
     store.overwrite(bronze_orders(feed.filter(F.col("batch_id") <= loaded_upto), at), *BRONZE)
+
+
+# Reference SQL (DuckDB), compared with the DataFrame code in tests.
+_LATEST_ROWS_SQL = """
+latest_rows AS (
+  SELECT DISTINCT b.* FROM bronze b JOIN latest l ON b.order_id = l.order_id AND b.batch_id = l.batch_id
+)"""
+
+ORDER_LATEST_STATE_MERGE_SQL = with_base(f"""
+WITH {_LATEST_ROWS_SQL.strip()},
+v AS (SELECT order_id, count(DISTINCT batch_id) AS versions FROM bronze WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT r.order_id, max(r.batch_id) AS batch_id, max(r.order_status) AS order_status, count(*) AS items,
+       {sql_money_sum('r.price')} AS total_price, {sql_money_sum('r.freight_value')} AS total_freight,
+       max(r.order_delivered_customer_date) AS delivered_at, any_value(v.versions) AS versions
+FROM latest_rows r JOIN v USING (order_id) GROUP BY r.order_id
+""")
+
+ORDER_STATUS_MIX_BY_MONTH_SQL = with_base(f"""
+WITH {_LATEST_ROWS_SQL.strip()},
+s AS (SELECT order_id, max(order_status) AS st, min(order_purchase_timestamp) AS p FROM latest_rows GROUP BY order_id)
+SELECT strftime(p, '%Y-%m') AS ANO_MES, coalesce(lower(trim(st, ' ')), 'unknown') AS status, count(*) AS orders
+FROM s WHERE p IS NOT NULL GROUP BY ALL
+""")
+
+CUSTOMER_HISTORY_SCD2_SQL = with_base("""
+WITH r AS (
+  SELECT customer_id, landed_at, customer_city, customer_state, customer_zip_code_prefix,
+         lag(customer_city) OVER w AS pc, lag(customer_state) OVER w AS ps, lag(customer_zip_code_prefix) OVER w AS pz,
+         row_number() OVER w AS rn
+  FROM kept WHERE customer_id IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, order_purchase_timestamp NULLS FIRST, order_id,
+                                            customer_city, customer_state, customer_zip_code_prefix)
+), s AS (
+  SELECT * FROM r WHERE rn = 1 OR customer_city IS DISTINCT FROM pc OR customer_state IS DISTINCT FROM ps
+                        OR customer_zip_code_prefix IS DISTINCT FROM pz
+), v AS (
+  SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY rn) AS INTEGER) AS version,
+         customer_city, customer_state, customer_zip_code_prefix, landed_at AS valid_from,
+         lead(landed_at) OVER (PARTITION BY customer_id ORDER BY rn) AS valid_to
+  FROM s
+)
+SELECT *, valid_to IS NULL AS is_current FROM v
+""")
+
+INCREMENTAL_BRONZE_APPEND_SQL = "SELECT batch_id, count(*) AS rows, max(landed_at) AS landed_at FROM order_feed GROUP BY batch_id"
+
+CUSTOMER_DIMENSION_UPSERT_SQL = with_base("""
+WITH inc AS (
+  SELECT customer_id, customer_city, customer_state, customer_zip_code_prefix FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC, order_purchase_timestamp DESC NULLS LAST,
+                                 customer_city, customer_state, customer_zip_code_prefix) AS rn
+    FROM kept WHERE customer_id IS NOT NULL) WHERE rn = 1
+), j AS (
+  SELECT c.cliente_sk, coalesce(c.customer_id, i.customer_id) AS customer_id, c.customer_city AS cc, c.customer_state AS cs,
+         c.customer_zip_code_prefix AS cz, c.ingestion_timestamp AS cit, i.customer_id AS iid,
+         i.customer_city AS ic, i.customer_state AS ist, i.customer_zip_code_prefix AS iz
+  FROM dim_customer_prev c FULL OUTER JOIN inc i ON c.customer_id = i.customer_id
+), m AS (SELECT max(cliente_sk) AS mx FROM dim_customer_prev)
+SELECT cliente_sk, customer_id,
+       CASE WHEN upd THEN ic ELSE cc END AS customer_city, CASE WHEN upd THEN ist ELSE cs END AS customer_state,
+       CASE WHEN upd THEN iz ELSE cz END AS customer_zip_code_prefix,
+       CASE WHEN upd THEN TIMESTAMP '2025-01-01 00:00:00' ELSE cit END AS ingestion_timestamp,
+       CASE WHEN upd THEN 'updated' ELSE 'unchanged' END AS action
+FROM (SELECT *, iid IS NOT NULL AND (cc IS DISTINCT FROM ic OR cs IS DISTINCT FROM ist OR cz IS DISTINCT FROM iz) AS upd
+      FROM j WHERE cliente_sk IS NOT NULL)
+UNION ALL
+SELECT (SELECT mx FROM m) + row_number() OVER (ORDER BY customer_id) AS cliente_sk, customer_id, ic, ist, iz,
+       TIMESTAMP '2025-01-01 00:00:00', 'inserted'
+FROM j WHERE cliente_sk IS NULL
+""")
+
+RFM_CUSTOMER_SCORES_SQL = with_base(f"""
+WITH c AS (
+  SELECT customer_id, max(CAST(order_purchase_timestamp AS DATE)) AS last, count(DISTINCT order_id) AS frequency,
+         {sql_money_sum('price')} AS monetary
+  FROM items WHERE customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL GROUP BY customer_id
+), r AS (SELECT *, CAST(datediff('day', last, (SELECT max(last) FROM c) + 1) AS INTEGER) AS recency_days, count(*) OVER () AS n FROM c)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(floor(5 * (row_number() OVER (ORDER BY recency_days DESC, customer_id) - 1) / n) + 1 AS INTEGER) AS r_score,
+       CAST(floor(5 * (row_number() OVER (ORDER BY frequency, customer_id) - 1) / n) + 1 AS INTEGER) AS f_score,
+       CAST(floor(5 * (row_number() OVER (ORDER BY monetary, customer_id) - 1) / n) + 1 AS INTEGER) AS m_score
+FROM r
+""")
+
+PRODUCT_DIMENSION_UPSERT_SQL = with_base("""
+WITH inc AS (
+  SELECT product_id, product_category_name AS ic, photos_qty AS ip, w AS iw, l AS il, h AS ih, wd AS iwd FROM (
+    SELECT product_id, product_category_name, product_photos_qty AS photos_qty,
+           CASE WHEN NOT isnan(product_weight_g) THEN try_cast(round(product_weight_g, 2) AS DECIMAL(18,2)) END AS w,
+           CASE WHEN NOT isnan(product_length_cm) THEN try_cast(round(product_length_cm, 2) AS DECIMAL(18,2)) END AS l,
+           CASE WHEN NOT isnan(product_height_cm) THEN try_cast(round(product_height_cm, 2) AS DECIMAL(18,2)) END AS h,
+           CASE WHEN NOT isnan(product_width_cm) THEN try_cast(round(product_width_cm, 2) AS DECIMAL(18,2)) END AS wd,
+           row_number() OVER (PARTITION BY product_id ORDER BY landed_at DESC, order_purchase_timestamp DESC NULLS LAST,
+                                                          product_photos_qty NULLS LAST) AS rn
+    FROM kept WHERE product_id IS NOT NULL) WHERE rn = 1
+), j AS (
+  SELECT d.*, coalesce(d.product_id, i.product_id) AS pid, i.product_id AS iid, i.ic, i.ip, i.iw, i.il, i.ih, i.iwd
+  FROM dim_product_prev d FULL OUTER JOIN inc i ON d.product_id = i.product_id
+), u AS (
+  SELECT *, iid IS NOT NULL AND (product_category_name IS DISTINCT FROM ic OR photos_qty IS DISTINCT FROM ip
+         OR weight_g IS DISTINCT FROM iw OR length_cm IS DISTINCT FROM il OR height_cm IS DISTINCT FROM ih
+         OR width_cm IS DISTINCT FROM iwd) AS upd
+  FROM j WHERE produto_sk IS NOT NULL
+), m AS (SELECT max(produto_sk) AS mx FROM dim_product_prev)
+SELECT produto_sk, pid AS product_id,
+       CASE WHEN upd THEN ic ELSE product_category_name END AS product_category_name,
+       CASE WHEN upd THEN ip ELSE photos_qty END AS photos_qty,
+       CASE WHEN upd THEN iw ELSE weight_g END AS weight_g, CASE WHEN upd THEN il ELSE length_cm END AS length_cm,
+       CASE WHEN upd THEN ih ELSE height_cm END AS height_cm, CASE WHEN upd THEN iwd ELSE width_cm END AS width_cm,
+       CASE WHEN upd THEN TIMESTAMP '2025-01-01 00:00:00' ELSE ingestion_timestamp END AS ingestion_timestamp,
+       CASE WHEN upd THEN 'updated' ELSE 'unchanged' END AS action
+FROM u
+UNION ALL
+SELECT (SELECT mx FROM m) + row_number() OVER (ORDER BY pid), pid, ic, ip, iw, il, ih, iwd,
+       TIMESTAMP '2025-01-01 00:00:00', 'inserted'
+FROM j WHERE produto_sk IS NULL
+""")

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart.functions import is_kept_status, money
 from ordermart.plans.analytics import seconds_between
 from ordermart.plans.bronze import bronze_orders
+from ordermart.plans.sql_parts import sql_money_sum, with_base
 from ordermart.plans.state import merge_order_state
 from ordermart.schemas import FEED_COLUMNS
 from ordermart.sources.store import TableStore
@@ -312,3 +313,38 @@ def stream_revenue_by_state_running(stream: DataFrame, store: TableStore, availa
         store.write(overwrites={REVENUE_ORDERS: table, REVENUE_TOTALS: totals}, note=note)
 
     return _for_each_epoch(per_order, store, "revenue_by_state", handle, available_now, output_mode="update")
+
+
+# Reference SQL (DuckDB) of the final results, compared with the streaming jobs in tests.
+
+STREAM_HOURLY_ORDERS_WATERMARK_SQL = with_base("""
+WITH r AS (SELECT * FROM bronze WHERE order_purchase_timestamp IS NOT NULL),
+b AS (SELECT batch_id, max(order_purchase_timestamp) AS mx FROM r GROUP BY batch_id),
+w AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 DAY AS wm FROM b),
+f AS (SELECT r.order_id, date_trunc('hour', r.order_purchase_timestamp) AS ws, w.wm FROM r JOIN w USING (batch_id)),
+late AS (SELECT count(*) AS n FROM f WHERE wm IS NOT NULL AND ws + INTERVAL 1 HOUR <= wm)
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, count(*) AS rows, count(DISTINCT order_id) AS orders,
+       (SELECT n FROM late) AS late_rows
+FROM f WHERE wm IS NULL OR ws + INTERVAL 1 HOUR > wm GROUP BY ws
+""")
+
+STREAM_LATE_RECORD_QUARANTINE_SQL = with_base("""
+SELECT order_id, product_id, batch_id, order_purchase_timestamp, landed_at,
+       CAST(floor(epoch(landed_at - order_purchase_timestamp) / 86400.0) AS INTEGER) AS lag_days
+FROM bronze WHERE order_purchase_timestamp IS NULL OR epoch(landed_at - order_purchase_timestamp) > 30 * 86400
+""")
+
+_REC = ", ".join(FEED_COLUMNS)
+
+STREAM_DEDUP_RECORDS_SQL = f"""
+WITH a AS (SELECT DISTINCT {_REC}, batch_id, landed_at FROM order_feed),
+p AS (SELECT *, lag(landed_at) OVER (PARTITION BY {_REC} ORDER BY landed_at, batch_id) AS prev FROM a)
+SELECT order_id, product_id, price, batch_id, landed_at FROM p
+WHERE prev IS NULL OR epoch(landed_at - prev) > 7 * 86400
+"""
+
+STREAM_REVENUE_BY_STATE_RUNNING_SQL = with_base(f"""
+SELECT customer_state, count(*) AS rows, count(DISTINCT order_id) AS orders,
+       {sql_money_sum('price')} AS revenue, {sql_money_sum('freight_value')} AS freight
+FROM kept GROUP BY customer_state
+""")

@@ -37,12 +37,17 @@ CASES = {
 
 def _extra_cases() -> dict[str, str]:
     out = {}
-    for module in (silver, audits, state, star, analytics):
+    from ordermart.plans import api, bronze, gold
+    from ordermart.streaming import jobs as stream_jobs
+
+    for module in (silver, audits, state, star, analytics, api, bronze, gold, stream_jobs):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
                 if hasattr(runs, query):
                     out[query] = getattr(module, name)
+    # The streamed order state must end exactly where the batch merge does.
+    out["stream_order_state_upsert"] = state.ORDER_LATEST_STATE_MERGE_SQL
     return out
 
 
@@ -67,3 +72,12 @@ def test_query_matches_reference_sql(spark, sf_mid, duck, query):
 
 def test_base_ctes_are_valid_sql(duck):
     assert duck.sql(sql_parts.with_base("SELECT count(*) FROM items")).fetchall()[0][0] > 0
+
+
+def test_every_sql_constant_is_checked():
+    from ordermart.plans import api, bronze, gold
+
+    for module in (api, bronze, gold):
+        for name in dir(module):
+            if name.endswith("_SQL") and not name.startswith("_"):
+                assert name[: -len("_SQL")].lower() in ALL_CASES or name == "BRONZE_SQL"
