@@ -90,7 +90,9 @@ def accepted_pages(responses: DataFrame, latest: bool = False) -> DataFrame:
         "run_id",
         F.when(F.col("plan_error").isNull(), F.greatest(F.lit(1).cast("bigint"), F.col("planned_pages"))).alias("cap"),
     )
-    limits = stops.join(plans, "run_id").select("run_id", F.least(F.col("k"), F.col("cap")).alias("last_page"))
+    # A run with a plan error has no cap and keeps nothing (least() would skip the NULL).
+    last = F.when(F.col("cap").isNull(), F.lit(0)).otherwise(F.least(F.col("k"), F.col("cap")))
+    limits = stops.join(plans, "run_id").select("run_id", last.alias("last_page"))
     return good.join(limits, "run_id").filter(F.col("page") <= F.col("last_page")).drop("last_page")
 
 
@@ -214,7 +216,7 @@ good AS (SELECT run_id, page, response_id, CAST(json_array_length(j, '$.dados')
 cand AS (SELECT run_id, page + 1 AS page FROM good UNION SELECT DISTINCT run_id, 1 FROM api_pages),
 stop AS (SELECT c.run_id, min(c.page) - 1 AS k FROM cand c
          WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.run_id = c.run_id AND g.page = c.page) GROUP BY c.run_id),
-lim AS (SELECT s.run_id, least(s.k, CASE WHEN p.plan_error IS NULL THEN greatest(1, p.planned_pages) END) AS last_page
+lim AS (SELECT s.run_id, CASE WHEN p.plan_error IS NULL THEN least(s.k, greatest(1, p.planned_pages)) ELSE 0 END AS last_page
         FROM stop s JOIN plan2 p USING (run_id))
 SELECT g.run_id, g.page, g.response_id, g.records FROM good g JOIN lim l USING (run_id) WHERE g.page <= l.last_page
 """
