@@ -121,6 +121,14 @@ def _desc_nulls_last(c: Column) -> Column:
     return F.coalesce(-micros(c), F.lit(_LONG_MAX))
 
 
+def _asc_nulls_last(cols: list[str]) -> list[Column]:
+    """Struct fields that order ``cols`` ascending with NULLs after every value."""
+    out = []
+    for i, c in enumerate(cols):
+        out += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    return out
+
+
 def latest_customer_attributes(bronze: DataFrame) -> DataFrame:
     """Per customer, the attributes of its latest kept row.
 
@@ -132,7 +140,7 @@ def latest_customer_attributes(bronze: DataFrame) -> DataFrame:
     sort_key = F.struct(
         (-micros(F.col("landed_at"))).alias("a"),
         _desc_nulls_last(F.col("order_purchase_timestamp")).alias("b"),
-        *[F.col(c).alias(f"c{i}") for i, c in enumerate(CUSTOMER_ATTRS)],
+        *_asc_nulls_last(CUSTOMER_ATTRS),
     )
     picked = rows.groupBy("customer_id").agg(F.min_by(F.struct(*CUSTOMER_ATTRS), sort_key).alias("x"))
     return picked.select("customer_id", *[F.col(f"x.{c}").alias(c) for c in CUSTOMER_ATTRS])
@@ -152,10 +160,11 @@ def latest_product_attributes(bronze: DataFrame) -> DataFrame:
         money("product_height_cm").alias("height_cm"),
         money("product_width_cm").alias("width_cm"),
     )
+    # After the photo count, the remaining attributes break ties so the pick is deterministic.
     sort_key = F.struct(
         (-micros(F.col("landed_at"))).alias("a"),
         _desc_nulls_last(F.col("order_purchase_timestamp")).alias("b"),
-        F.coalesce(F.col("photos_qty").cast("bigint"), F.lit(_LONG_MAX)).alias("c"),
+        *_asc_nulls_last(["photos_qty", "product_category_name", "weight_g", "length_cm", "height_cm", "width_cm"]),
     )
     picked = rows.groupBy("product_id").agg(F.min_by(F.struct(*PRODUCT_ATTRS), sort_key).alias("x"))
     return picked.select("product_id", *[F.col(f"x.{c}").alias(c) for c in PRODUCT_ATTRS])
@@ -217,8 +226,8 @@ def customer_history_scd2(bronze: DataFrame) -> DataFrame:
     order = [
         F.col("landed_at").asc(),
         F.col("order_purchase_timestamp").asc_nulls_first(),
-        F.col("order_id").asc(),
-        *[F.col(c).asc() for c in CUSTOMER_ATTRS],
+        F.col("order_id").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in CUSTOMER_ATTRS],
     ]
     starts = run_starts(rows, "customer_id", order, CUSTOMER_ATTRS)
     with_end = next_run_value(starts, "customer_id", "landed_at", "valid_to")
@@ -286,8 +295,8 @@ WITH r AS (
          lag(customer_city) OVER w AS pc, lag(customer_state) OVER w AS ps, lag(customer_zip_code_prefix) OVER w AS pz,
          row_number() OVER w AS rn
   FROM kept WHERE customer_id IS NOT NULL
-  WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, order_purchase_timestamp NULLS FIRST, order_id,
-                                            customer_city, customer_state, customer_zip_code_prefix)
+  WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, order_purchase_timestamp NULLS FIRST, order_id NULLS LAST,
+                                            customer_city NULLS LAST, customer_state NULLS LAST, customer_zip_code_prefix NULLS LAST)
 ), s AS (
   SELECT * FROM r WHERE rn = 1 OR customer_city IS DISTINCT FROM pc OR customer_state IS DISTINCT FROM ps
                         OR customer_zip_code_prefix IS DISTINCT FROM pz
@@ -306,7 +315,7 @@ CUSTOMER_DIMENSION_UPSERT_SQL = with_base("""
 WITH inc AS (
   SELECT customer_id, customer_city, customer_state, customer_zip_code_prefix FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC, order_purchase_timestamp DESC NULLS LAST,
-                                 customer_city, customer_state, customer_zip_code_prefix) AS rn
+                                 customer_city NULLS LAST, customer_state NULLS LAST, customer_zip_code_prefix NULLS LAST) AS rn
     FROM kept WHERE customer_id IS NOT NULL) WHERE rn = 1
 ), j AS (
   SELECT c.cliente_sk, coalesce(c.customer_id, i.customer_id) AS customer_id, c.customer_city AS cc, c.customer_state AS cs,
@@ -349,7 +358,8 @@ WITH inc AS (
            CASE WHEN NOT isnan(product_height_cm) THEN try_cast(round(product_height_cm, 2) AS DECIMAL(18,2)) END AS h,
            CASE WHEN NOT isnan(product_width_cm) THEN try_cast(round(product_width_cm, 2) AS DECIMAL(18,2)) END AS wd,
            row_number() OVER (PARTITION BY product_id ORDER BY landed_at DESC, order_purchase_timestamp DESC NULLS LAST,
-                                                          product_photos_qty NULLS LAST) AS rn
+                                                          product_photos_qty NULLS LAST, product_category_name NULLS LAST,
+                                                          w NULLS LAST, l NULLS LAST, h NULLS LAST, wd NULLS LAST) AS rn
     FROM kept WHERE product_id IS NOT NULL) WHERE rn = 1
 ), j AS (
   SELECT d.*, coalesce(d.product_id, i.product_id) AS pid, i.product_id AS iid, i.ic, i.ip, i.iw, i.il, i.ih, i.iwd
