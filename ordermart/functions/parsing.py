@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 SHOP_TIME_ZONE = "America/Sao_Paulo"
 
-_WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+# Wall-clock time or a bare date, in one pattern so each value is matched once.
+_LOCAL = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 _ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
 
 
@@ -30,8 +30,8 @@ def parse_feed_timestamp(c: Column | str, zone: str = SHOP_TIME_ZONE) -> Column:
     s = _col(c)
     local = s.try_cast("timestamp_ntz")
     utc = F.regexp_replace(s, "Z$", "").try_cast("timestamp_ntz")
-    return F.when(s.rlike(_WALL_CLOCK) | s.rlike(_DATE_ONLY), local).when(
-        s.rlike(_ISO_UTC), F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.when(s.rlike(_LOCAL), local).when(
+        s.endswith("Z") & s.rlike(_ISO_UTC), F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     )
 
 
