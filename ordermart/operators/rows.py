@@ -39,3 +39,12 @@ def preview(df: DataFrame, n: int = 5, order_by: list[Column | str] | None = Non
     partition keeps its own n best rows, so no full sort happens.
     """
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows per named table as (table_name, rows), all counted in one job."""
+    out = None
+    for name, df in frames.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out

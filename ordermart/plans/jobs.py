@@ -118,3 +118,30 @@ def write_if_rows_valid(store: TableStore, df: DataFrame, layer: str, name: str,
 
 def new_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root)
+
+
+def create_layers(store: TableStore) -> list[str]:
+    """Create every layer table that does not exist yet, empty and typed, in one commit.
+
+    Schemas come from running the layer builds on an empty feed, so they can
+    never drift from what the jobs write. Existing tables are left alone.
+    Returns the tables created.
+    """
+    from ordermart.schemas import ORDER_FEED_SCHEMA
+
+    spark = store.spark
+    empty_bronze = bronze_orders(spark.createDataFrame([], ORDER_FEED_SCHEMA))
+    frames = {BRONZE_TABLE: empty_bronze}
+    frames.update({("silver", n): df for n, df in silver.silver_tables(empty_bronze).items()})
+    frames.update(
+        {
+            ("gold", "dim_cliente"): gold.empty(spark, gold.DIM_CUSTOMER_SCHEMA),
+            ("gold", "dim_produto"): gold.empty(spark, gold.DIM_PRODUCT_SCHEMA),
+            ("gold", "dim_revisao"): gold.empty(spark, gold.DIM_REVIEW_SCHEMA),
+            ("gold", "fato_pedidos"): gold.empty(spark, gold.FACT_SCHEMA),
+        }
+    )
+    missing = {k: df for k, df in frames.items() if not store.exists(*k)}
+    if missing:
+        store.write(overwrites=missing, note="create_layers")
+    return [f"{layer}.{name}" for layer, name in missing]

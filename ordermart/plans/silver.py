@@ -124,3 +124,17 @@ SELECT strftime(d, '%Y-%m') AS ANO_MES, count(*) AS reviews, avg(h) AS avg_laten
        count(*) FILTER (WHERE h < 0) AS negative
 FROM h GROUP BY 1
 """)
+
+ROW_COUNTS_SQL = with_base("""
+SELECT 'order_feed' AS table_name, count(*) AS rows FROM order_feed
+UNION ALL SELECT 'orders_raw', count(*) FROM bronze
+UNION ALL SELECT 'bronze_kept', count(*) FROM kept
+UNION ALL SELECT 'tb_cliente', count(*) FROM (SELECT DISTINCT customer_id, customer_city, customer_state, customer_zip_code_prefix FROM kept)
+UNION ALL SELECT 'tb_produto', count(*) FROM (SELECT DISTINCT product_id, product_category_name, product_photos_qty,
+       product_weight_g, product_length_cm, product_height_cm, product_width_cm FROM kept)
+UNION ALL SELECT 'tb_revisao', count(*) FROM (SELECT DISTINCT order_id, review_score,
+       CASE WHEN review_comment_title IS NULL OR lower(trim(review_comment_title, ' ')) IN ('', 'nan') THEN 'Não informado' ELSE review_comment_title END,
+       CASE WHEN review_comment_message IS NULL OR lower(trim(review_comment_message, ' ')) IN ('', 'nan') THEN 'Não informado' ELSE review_comment_message END,
+       review_creation_date, review_answer_timestamp FROM kept)
+UNION ALL SELECT 'tb_pedidos', count(*) FROM kept
+""")

@@ -534,3 +534,14 @@ def stream_revenue_by_state_running(spark: SparkSession, source_dir: str) -> Dat
     store = _store(spark)
     sj.stream_revenue_by_state_running(_stream(spark, source_dir), store)
     return store.read(*sj.REVENUE_TOTALS)
+
+
+def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit counts of one run: feed, bronze, kept bronze rows and the four silver tables."""
+    from ordermart.operators.rows import row_counts as count_rows
+
+    feed = read_order_feed(spark, source_dir)
+    b = bronze.bronze_orders(feed)
+    frames = {"order_feed": feed, "orders_raw": b, "bronze_kept": silver.kept_rows(b)}
+    frames.update(silver.silver_tables(b))
+    return count_rows(frames)

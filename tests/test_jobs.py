@@ -208,3 +208,11 @@ def test_running_revenue_counts_orders_once(spark, scratch):
     out = {r["customer_state"]: r for r in store.read(*sj.REVENUE_TOTALS).collect()}
     assert (out["SP"]["rows"], out["SP"]["orders"], str(out["SP"]["revenue"])) == (2, 1, "11.01")
     assert (out[None]["rows"], out[None]["orders"], str(out[None]["revenue"])) == (1, 1, "0.00")
+
+
+def test_create_layers_is_idempotent(spark, scratch):
+    store = TableStore(spark, scratch)
+    created = jobs.create_layers(store)
+    assert len(created) == 9
+    assert store.read("gold", "fato_pedidos").schema == gold.FACT_SCHEMA
+    assert jobs.create_layers(store) == []
