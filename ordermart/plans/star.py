@@ -64,3 +64,24 @@ SELECT order_id, customer_id, product_id, price,
        CASE WHEN order_purchase_timestamp IS NOT NULL THEN CAST(strftime(order_purchase_timestamp, '%Y%m%d') AS BIGINT) END AS tempo_sk
 FROM kept
 """)
+
+
+def star_query(
+    fact: DataFrame,
+    dims: list[tuple[DataFrame, str]],
+    by: list,
+    measures: dict,
+) -> DataFrame:
+    """Join the fact to its dimensions on surrogate keys, then group and aggregate.
+
+    ``dims`` holds ``(dimension, sk)`` pairs; only the columns the query uses
+    are taken from each dimension, so Catalyst prunes the rest from the
+    scans. The fact is aggregated partially before the final shuffle, and
+    adaptive execution broadcasts a dimension only when its real size is
+    small. ``by`` are column names or expressions, ``measures`` maps output
+    names to aggregate expressions.
+    """
+    out = fact
+    for dim, sk in dims:
+        out = out.join(dim, sk, "left")
+    return out.groupBy(*by).agg(*[expr.alias(name) for name, expr in measures.items()])

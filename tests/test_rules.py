@@ -242,3 +242,22 @@ def test_later_totals_are_ignored_and_retries_only_count_when_resuming(spark):
     assert {r["page"] for r in api.api_accepted_pages(pages).collect()} == {1}
     resumed = {r["page"] for r in api.accepted_pages(pages, latest=True).collect()}
     assert resumed == {1, 2}
+
+
+def test_star_query_equals_direct_aggregate(spark):
+    b = bronze.bronze_orders(_clean_feed(spark))
+    build = gold.build_gold(silver.silver_tables(b))
+    t = build.tables
+    got = star.star_query(
+        t["fato_pedidos"],
+        [(t["dim_cliente"].select("cliente_sk", "customer_state"), "cliente_sk"),
+         (t["dim_produto"].select("produto_sk", "product_category_name"), "produto_sk")],
+        ["customer_state", "product_category_name", F.year("order_purchase_timestamp").alias("purchase_year")],
+        {"orders": F.countDistinct("order_id"), "revenue": F.sum("price")},
+    )
+    from ordermart.plans import analytics, items
+
+    direct = analytics.revenue_by_state_category_year(items.current_order_items(b))
+    assert sorted((r["customer_state"], r["product_category_name"], r["purchase_year"], r["orders"], r["revenue"]) for r in got.collect()) == sorted(
+        (r["customer_state"], r["product_category_name"], r["purchase_year"], r["orders"], r["revenue"]) for r in direct.collect()
+    )
