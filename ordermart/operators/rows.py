@@ -21,15 +21,19 @@ def latest_batch_rows(df: DataFrame, key: str = "order_id", batch: str = "batch_
     """Rows of each non-NULL key that belong to its highest batch, repeats collapsed.
 
     Exact repeats are removed first (the batch is part of the row, so this
-    commutes with picking the batch); the distinct's partial aggregation runs
-    map-side. The highest batch per key comes from a partially aggregated
-    ``max``, and rows are kept with a semi-join, which adaptive execution can
-    split when one key is hot - unlike a window over the key, which would put
-    every row of a hot key in one task.
+    commutes with picking the batch). The distinct shuffles on every column,
+    so the rows of a hot key spread over many tasks, and its partial
+    aggregation runs map-side. The highest batch per key comes from a
+    partially aggregated ``max``. Rows are then kept with an equi-join on
+    (key, batch): the right side is unique per key, so the join is a
+    semi-join, but unlike a semi-join it is not moved below the distinct,
+    and adaptive execution can split a hot key's partition. A window over
+    the key would put every row of a hot key in one task.
     """
     distinct_rows = df.filter(F.col(key).isNotNull()).distinct()
-    latest = distinct_rows.groupBy(key).agg(F.max(batch).alias(batch))
-    return distinct_rows.join(latest, [key, batch], "left_semi")
+    latest = distinct_rows.groupBy(F.col(key).alias("__key")).agg(F.max(batch).alias("__latest"))
+    cond = (F.col(key) == F.col("__key")) & (F.col(batch) == F.col("__latest"))
+    return distinct_rows.join(latest, cond, "inner").drop("__key", "__latest")
 
 
 def preview(df: DataFrame, n: int = 5, order_by: list[Column | str] | None = None) -> DataFrame:
