@@ -51,9 +51,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         ls = _symmetric(_large_star(e))
         ss = materialize(_symmetric(_small_star(ls)))
-        # One job: any edge present on only one side means the round changed the graph.
-        diff = ss.withColumn("__new", F.lit(True)).join(e.withColumn("__old", F.lit(True)), ["u", "v"], "full_outer")
-        changed = diff.filter(F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count() > 0
+        # Each check stops at the first differing edge, so changing rounds stay cheap.
+        changed = (
+            ss.join(e, ["u", "v"], "left_anti").limit(1).count() > 0
+            or e.join(ss, ["u", "v"], "left_anti").limit(1).count() > 0
+        )
         e = ss
         if not changed:
             break
