@@ -6,7 +6,8 @@
   with accuracy 10,000, a rank error of at most n / 10,000;
 * heavy hitters are exact counts per product: the grouped count is partially
   aggregated on each partition, so the shuffle carries one row per product
-  per partition, and the total comes from the same aggregated exchange.
+  per partition. The total is a single number, read first from the pruned
+  ``product_id`` column.
 """
 
 from __future__ import annotations
@@ -58,11 +59,7 @@ def approx_delivery_days_quantiles(items: DataFrame) -> DataFrame:
 
 def approx_heavy_hitter_products(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """Products carrying at least ``share`` of all item rows, with their row counts."""
-    counts = feed.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("n"))
-    # ``total`` is a single row, so broadcasting it is bounded by construction.
-    return (
-        counts.join(F.broadcast(total), how="inner", on=F.lit(True))
-        .filter(F.col("approx_rows") >= F.col("n") * share)
-        .select("product_id", "approx_rows")
-    )
+    rows = feed.filter(F.col("product_id").isNotNull())
+    n = rows.agg(F.count(F.lit(1))).first()[0]
+    counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_rows"))
+    return counts.filter(F.col("approx_rows") >= F.lit(n * share))

@@ -169,17 +169,16 @@ def stream_hourly_orders_watermark(
 
 def hourly_orders_result(store: TableStore) -> DataFrame:
     kept = store.read(*HOURLY_KEPT)
-    late = store.read(*HOURLY_LATE).agg(F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"))
+    late = store.read(*HOURLY_LATE).agg(F.sum("late_rows")).first()[0] or 0
     per_hour = kept.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.countDistinct("order_id").alias("orders")
     )
-    # ``late`` is one row: broadcasting it is bounded by construction.
-    return per_hour.join(F.broadcast(late), how="inner", on=F.lit(True)).select(
+    return per_hour.select(
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "rows",
         "orders",
-        "late_rows",
+        F.lit(late).cast("bigint").alias("late_rows"),
     )
 
 
