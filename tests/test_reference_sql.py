@@ -81,3 +81,26 @@ def test_every_sql_constant_is_checked():
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 assert name[: -len("_SQL")].lower() in ALL_CASES or name == "BRONZE_SQL"
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(odd_dir, t + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("query", sorted(ALL_CASES))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, query):
+    """The same comparison on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    df = getattr(runs, query)(spark, odd_dir)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck_odd.sql(ALL_CASES[query])), df.columns)
