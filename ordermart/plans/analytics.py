@@ -508,3 +508,43 @@ SELECT strftime(landed_at, '%Y-%m') AS landing_month, count(*) AS rows, max(lag)
        count(*) FILTER (WHERE lag > 365) AS over_365
 FROM r GROUP BY 1
 """)
+
+
+def fulfilment_lead_times_by_month(item_rows: DataFrame) -> DataFrame:
+    """Hours spent in each fulfilment step, per purchase month.
+
+    Per current order: earliest purchase, latest approval, latest carrier
+    hand-over and latest delivery. Each step's average covers the orders where
+    both of its ends are known: approval (purchase to approval), hand-over
+    (approval to carrier) and transit (carrier to customer).
+    """
+    orders = item_rows.groupBy("order_id").agg(
+        F.min(PURCHASE).alias("p"),
+        F.max("order_approved_at").alias("a"),
+        F.max("order_delivered_carrier_date").alias("c"),
+        F.max(DELIVERED).alias("d"),
+    ).filter(F.col("p").isNotNull())
+
+    def hours(start: str, end: str) -> Column:
+        return seconds_between(F.col(start), F.col(end)) / 3600.0
+
+    return orders.groupBy(month_label(F.col("p")).alias("ANO_MES")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(hours("p", "a")).alias("avg_approval_hours"),
+        F.avg(hours("a", "c")).alias("avg_handover_hours"),
+        F.avg(hours("c", "d")).alias("avg_transit_hours"),
+        F.count("d").alias("delivered_orders"),
+    )
+
+
+FULFILMENT_LEAD_TIMES_BY_MONTH_SQL = with_base("""
+WITH o AS (
+  SELECT order_id, min(order_purchase_timestamp) AS p, max(order_approved_at) AS a,
+         max(order_delivered_carrier_date) AS c, max(order_delivered_customer_date) AS d
+  FROM item_rows GROUP BY order_id
+)
+SELECT strftime(p, '%Y-%m') AS ANO_MES, count(*) AS orders,
+       avg(epoch(a - p) / 3600.0) AS avg_approval_hours, avg(epoch(c - a) / 3600.0) AS avg_handover_hours,
+       avg(epoch(d - c) / 3600.0) AS avg_transit_hours, count(d) AS delivered_orders
+FROM o WHERE p IS NOT NULL GROUP BY 1
+""")

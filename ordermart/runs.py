@@ -545,3 +545,7 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = {"order_feed": feed, "orders_raw": b, "bronze_kept": silver.kept_rows(b)}
     frames.update(silver.silver_tables(b))
     return count_rows(frames)
+
+
+def fulfilment_lead_times_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fulfilment_lead_times_by_month(items.current_item_rows(_bronze(spark, source_dir)))
