@@ -383,3 +383,40 @@ SELECT (SELECT mx FROM m) + row_number() OVER (ORDER BY pid), pid, ic, ip, iw, i
        TIMESTAMP '2025-01-01 00:00:00', 'inserted'
 FROM j WHERE produto_sk IS NULL
 """)
+
+
+def order_status_transitions(bronze: DataFrame) -> DataFrame:
+    """How order statuses change between consecutive extraction batches of the same order.
+
+    Each (order, batch) is first reduced to one status (the largest by code
+    point), so the window below holds one row per batch an order appeared
+    in - a handful - however many item rows a hot order has. One row per
+    (from_status, to_status), NULL a value of its own: transitions and the
+    orders that made them.
+    """
+    from pyspark.sql import Window
+
+    per_batch = (
+        bronze.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id", "batch_id")
+        .agg(F.max("order_status").alias("status"))
+    )
+    w = Window.partitionBy("order_id").orderBy("batch_id")
+    steps = per_batch.select(
+        "order_id",
+        F.lag("status").over(w).alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.row_number().over(w).alias("n"),
+    ).filter(F.col("n") > 1)
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("order_id").alias("orders")
+    )
+
+
+ORDER_STATUS_TRANSITIONS_SQL = with_base("""
+WITH b AS (SELECT order_id, batch_id, max(order_status) AS status FROM bronze WHERE order_id IS NOT NULL GROUP BY ALL),
+s AS (SELECT order_id, lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS n
+      FROM b WINDOW w AS (PARTITION BY order_id ORDER BY batch_id))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM s WHERE n > 1 GROUP BY ALL
+""")

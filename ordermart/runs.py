@@ -549,3 +549,9 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fulfilment_lead_times_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.fulfilment_lead_times_by_month(items.current_item_rows(_bronze(spark, source_dir)))
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import state
+
+    return state.order_status_transitions(_bronze(spark, source_dir))
