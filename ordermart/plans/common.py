@@ -26,3 +26,14 @@ def load_time(at: str | _dt.datetime | None) -> Column:
 def month_label(c: Column) -> Column:
     """``yyyy-MM`` of a date or timestamp, as the time dimension labels months."""
     return F.date_format(c, "yyyy-MM")
+
+
+def stamp_ingestion(df, at: str | _dt.datetime | None = None, name: str = "ingestion_timestamp"):
+    """Add the load-time column.
+
+    ``at`` pins the value (text or datetime, read without a zone) so reruns
+    are reproducible; ``None`` uses the default load time; ``"now"`` stamps
+    the processing time as shop wall-clock time (one value per query).
+    """
+    value = F.localtimestamp() if at == "now" else load_time(at)
+    return df.withColumn(name, value)

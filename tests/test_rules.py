@@ -261,3 +261,13 @@ def test_star_query_equals_direct_aggregate(spark):
     assert sorted((r["customer_state"], r["product_category_name"], r["purchase_year"], r["orders"], r["revenue"]) for r in got.collect()) == sorted(
         (r["customer_state"], r["product_category_name"], r["purchase_year"], r["orders"], r["revenue"]) for r in direct.collect()
     )
+
+
+def test_stamp_ingestion(spark):
+    from ordermart.plans.common import stamp_ingestion
+
+    df = spark.range(3)
+    assert {r[0] for r in stamp_ingestion(df, "2025-02-03 04:05:06").select("ingestion_timestamp").collect()} == {dt.datetime(2025, 2, 3, 4, 5, 6)}
+    assert {r[0] for r in stamp_ingestion(df).select("ingestion_timestamp").collect()} == {dt.datetime(2025, 1, 1)}
+    now = stamp_ingestion(df, "now").select("ingestion_timestamp").collect()
+    assert len({r[0] for r in now}) == 1 and now[0][0].year >= 2025
