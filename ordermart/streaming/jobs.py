@@ -115,6 +115,8 @@ def stream_order_state_upsert(stream: DataFrame, store: TableStore, available_no
 HOURLY_KEPT = ("gold", "hourly_order_rows")
 HOURLY_LATE = ("gold", "hourly_late_rows")
 HOURLY_MARK = ("gold", "hourly_max_event")
+# Largest number of per-batch watermarks broadcast to the tasks of one micro-batch.
+BROADCAST_MARKS_LIMIT = 100_000
 
 
 def stream_hourly_orders_watermark(
@@ -154,7 +156,9 @@ def stream_hourly_orders_watermark(
             "batch_id bigint, wm timestamp_ntz",
         )
         w = F.window("order_purchase_timestamp", "1 hour")
-        flagged = rows.join(F.broadcast(mark_df), "batch_id", "left").withColumn("w", w).withColumn(
+        # One row per extraction batch in this micro-batch: broadcast while that stays small.
+        marks_side = F.broadcast(mark_df) if len(marks) <= BROADCAST_MARKS_LIMIT else mark_df
+        flagged = rows.join(marks_side, "batch_id", "left").withColumn("w", w).withColumn(
             "late", F.coalesce(F.col("w.end") <= F.col("wm"), F.lit(False))
         )
         kept = flagged.filter(~F.col("late")).groupBy(F.col("w.start").alias("window_start"), "order_id").agg(
