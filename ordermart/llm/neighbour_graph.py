@@ -24,14 +24,15 @@ from ordermart.llm.common import read_table, store
 
 NEIGHBOURS = 40
 TREES = 8
-BLOCK = 2048
+BLOCK = 8192
 """Vectors that are compared directly at the start; a table of this size gives exact results."""
 SAMPLE = 24
 """Neighbours, and about as many reverse neighbours, that a node brings together in a round."""
-LEAST_CHANGE = 0.02
+LEAST_CHANGE = 0.05
 MOST_ROUNDS = 8
 TOP = 20
 
+_ROWS = 512
 NEAR = "array<struct<score:float,id:long>>"
 
 
@@ -77,9 +78,12 @@ def _best(scores: np.ndarray, ids: np.ndarray, n: int) -> list[list[dict]]:
 
 def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
     vectors, ids = _matrix(block["half"]), block["node"].to_numpy()
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    return pd.DataFrame({"node": ids, "near": _best(scores, ids, NEIGHBOURS)})
+    near = []
+    for start in range(0, len(ids), _ROWS):
+        scores = vectors[start : start + _ROWS] @ vectors.T
+        np.fill_diagonal(scores[:, start:], -np.inf)
+        near += _best(scores, ids, NEIGHBOURS)
+    return pd.DataFrame({"node": ids, "near": near})
 
 
 def _merged(lists: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def _merged(lists: DataFrame) -> DataFrame:
 
 def _first_graph(halves: DataFrame, n: int, seed: int) -> DataFrame:
     width = len(halves.first()["half"]) // 2
-    bits = max(0, int(np.ceil(np.log2(max(n, 1) / BLOCK))) + 1) if n > BLOCK else 0
+    bits = int(np.ceil(np.log2(n / BLOCK))) if n > BLOCK else 0
     planes = np.random.default_rng(seed).normal(size=(TREES if bits else 1, bits, width)).astype(np.float32)
     rows = halves.mapInArrow(_sides(planes), "tree int, side long, node long, half binary")
     sizes = rows.groupBy("tree", "side").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
