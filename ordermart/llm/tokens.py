@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Sequence
 from itertools import chain, filterfalse
 
-import numpy as np
 from tokenizers import Tokenizer
 
+MARKS = ".,;:!?*#$%&|"
 CACHED_WORDS = 1_000_000
 """Words whose ids a worker keeps; when full, it starts again, which changes only the speed."""
 
@@ -31,11 +32,31 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = self._ids([" a"])[0] != self._ids(["a"])[0]
+        self.ignores_case = self._ids(["A"]) == self._ids(["a"])
         self.cache: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _new_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words that the cache lacks. Tokens never join a letter or digit to the marks after it, so
+        words that differ only in these, or in case where the tokenizer ignores it, are encoded once."""
+        split = {}
+        for word in words:
+            core = word.rstrip(MARKS)
+            if not core or not core[-1].isalnum():
+                core = word
+            split[word] = core.lower() if self.ignores_case and core.isascii() else core, word[len(core) :]
+        before = " " if self.keeps_blanks else ""
+        cores = {core for core, _ in split.values()}
+        ids = {core: self.cache[core] for core in cores if self.cache.get(core)}
+        cores = list(cores.difference(ids))
+        ids.update(zip(cores, self._ids([before + core for core in cores])))
+        marks = list({tail for _, tail in split.values()}.difference(self.marks))
+        self.marks.update(zip(marks, self._ids(marks)))
+        return {word: ids[core] + self.marks[tail] for word, (core, tail) in split.items()}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -46,13 +67,13 @@ class TextEncoder:
             split = [words[1:] for words in split]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
+            self.marks.clear()
         new = set(filterfalse(self.cache.__contains__, chain.from_iterable(split)))
         if self.keeps_blanks:
             unsafe = {word for word in new if not word or word[0].isspace()}
             self.cache.update(dict.fromkeys(unsafe))
             new -= unsafe
-        before = " " if self.keeps_blanks else ""
-        self.cache.update(zip(new, self._ids([before + word for word in new])))
+        self.cache.update(self._new_words(new))
         return [self._joined(*x) for x in zip(texts, heads, split)]
 
     def _joined(self, text: str | None, head: bytes, words: list[str]) -> bytes:
