@@ -197,9 +197,10 @@ def _to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, row_id, n_shingles, component_id), one for each document.
+    """Rows (doc_id, row_id, group, n_shingles, component_id), one for each document.
 
-    ``row_id`` is a hash of the document's id and text. ``component_id`` is the smallest
+    ``row_id`` is a hash of the document's id and text. ``group`` is the same for all texts of a
+    component, and null for texts without shingles. ``component_id`` is the smallest
     doc_id that links lead to, the document's own included. A null, empty or
     blank text has no shingles and stands alone. Equal rows, and rows that share a
     doc_id, are documents of their own; null ids come last. Other columns are not read.
@@ -228,21 +229,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grouped = store(rows.join(groups, "class", "left").withColumn("group", F.coalesce("component", "class")), "groups")
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
-        "doc_id", "row_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id", "row_id", "group", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Documents with their own columns, one of each group of near duplicates: the one with the smallest doc_id.
 
-    Repeated rows of that doc_id are reduced to one. Null ids last; a text without words stays.
+    Repeated rows are copies, so one of them stays. Null ids come last. Texts without words all stay.
     """
     groups = near_duplicate_groups(docs)
-    stays = groups.where("n_shingles = 0 or doc_id <=> component_id")
-    first = stays.groupBy("row_id").agg(F.min("component_id"), F.max("n_shingles").alias("n_shingles")).select("row_id", "n_shingles")
-    keyed = docs.select("*", F.xxhash64("doc_id", "text").alias("near_row_id"))
-    kept = keyed.join(first, F.col("near_row_id") == F.col("row_id"))
-    return kept.where("n_shingles > 0").dropDuplicates(["doc_id"]).unionByName(kept.where("n_shingles = 0")).select(*docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = groups.where("group is not null").groupBy("group").agg(F.min_by("row_id", order).alias("near_id"))
+    blank = groups.where("group is null").select(F.col("row_id").alias("near_id")).distinct()
+    rows = docs.select(F.struct("*").alias("near_row"), F.xxhash64("doc_id", "text").alias("near_id"))
+    kept = rows.join(first.select("near_id"), "near_id").dropDuplicates(["near_id"])
+    return kept.unionByName(rows.join(blank, "near_id")).select("near_row.*")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
