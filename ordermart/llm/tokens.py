@@ -11,7 +11,8 @@ from itertools import chain, filterfalse
 from tokenizers import Tokenizer
 
 MARKS = ".,;:!?*#$%&|"
-CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 256
+CACHED_WORDS = 600_000
 """Words whose ids a worker keeps; when full, it starts again, which changes only the speed."""
 
 
@@ -60,6 +61,9 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        return [ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in self._encode(texts[i : i + TEXTS_AT_ONCE])]
+
+    def _encode(self, texts: Sequence[str | None]) -> list[bytes]:
         split = [(text or "").split(" ") for text in texts]
         heads = [b""] * len(split)
         if self.keeps_blanks:  # then the cache holds words as they follow a blank, which a text's first one doesn't
