@@ -105,4 +105,6 @@ def pagerank(
                 break
         else:
             r = nxt
+    else:
+        raise RuntimeError("PageRank did not converge")
     return r.join(deg.withColumnRenamed("u", "id"), "id").select("id", "degree", "rank")

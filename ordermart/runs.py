@@ -23,10 +23,17 @@ def _items(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.current_order_items(_bronze(spark, source_dir))
 
 
+def _written(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Overwrite a table of the store and read it back."""
+    store = _store(spark)
+    store.overwrite(df, layer, name)
+    return store.read(layer, name)
+
+
 # Layer builds ---------------------------------------------------------------
 
 def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _bronze(spark, source_dir)
+    return _written(spark, _bronze(spark, source_dir), "bronze", "orders_raw")
 
 
 def bronze_unparsed_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,19 +41,19 @@ def bronze_unparsed_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_customers(_bronze(spark, source_dir))
+    return _written(spark, silver.silver_customers(_bronze(spark, source_dir)), "silver", "tb_cliente")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_products(_bronze(spark, source_dir))
+    return _written(spark, silver.silver_products(_bronze(spark, source_dir)), "silver", "tb_produto")
 
 
 def silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_reviews(_bronze(spark, source_dir))
+    return _written(spark, silver.silver_reviews(_bronze(spark, source_dir)), "silver", "tb_revisao")
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_orders(_bronze(spark, source_dir))
+    return _written(spark, silver.silver_orders(_bronze(spark, source_dir)), "silver", "tb_pedidos")
 
 
 def current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ learned models against their baselines."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import runs
+from ordermart.plans import learning
 
 
 @pytest.fixture(scope="module")
@@ -237,3 +239,14 @@ def test_demand_forecast_covers_four_weeks_per_category(spark, sf_mid):
         assert sorted(r["horizon"] for r in rows) == [1, 2, 3, 4]
         assert all(r["forecast_orders"] >= 0 for r in rows)
         assert all(r["week_start"].weekday() == 0 for r in rows)
+
+
+def test_demand_forecast_starts_after_the_data_and_keeps_old_categories(spark):
+    # A made-up feed that ends on a Friday; one category was last sold 40 weeks earlier.
+    last = dt.datetime(2018, 8, 17, 12)
+    rows = [(f"o{w}", "casa", last - dt.timedelta(weeks=w)) for w in range(60)] + [("old", "arte", last - dt.timedelta(weeks=40))]
+    items = spark.createDataFrame(rows, "order_id string, product_category_name string, order_purchase_timestamp timestamp_ntz")
+    found = learning.weekly_category_demand_forecast(items).collect()
+    weeks = [dt.date(2018, 8, 20) + dt.timedelta(weeks=i) for i in range(4)]
+    assert sorted((r.product_category_name, r.week_start) for r in found) == [(c, w) for c in ("arte", "casa") for w in weeks]
+    assert all(abs(r.forecast_orders - 1) < 1e-6 for r in found if r.product_category_name == "casa")

@@ -8,6 +8,8 @@ import io
 import pytest
 
 from ordermart import runs
+from ordermart.plans import bronze, silver
+from ordermart.sources import read_order_feed
 
 
 def plan_text(df) -> str:
@@ -18,7 +20,7 @@ def plan_text(df) -> str:
 
 
 def test_status_filter_is_pushed_to_the_scan(spark, sf_small):
-    text = plan_text(runs.silver_orders(spark, sf_small))
+    text = plan_text(silver.silver_orders(bronze.bronze_orders(read_order_feed(spark, sf_small))))
     assert "IsNotNull(order_status)" in text
     assert "Not(EqualTo(order_status,unavailable))" in text
 
