@@ -15,6 +15,7 @@ import inspect
 import sys
 
 from ordermart import runs
+from ordermart.sources.store import STORE_SETTING
 
 
 def job_names() -> list[str]:
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", help="write the result as Parquet to this path (must not exist)")
+    parser.add_argument("--store", help="folder of the tables that jobs write and later jobs read (default: a fresh one)")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(job_names()))
@@ -41,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"ordermart-{args.job}").getOrCreate()
+    if args.store:
+        spark.conf.set(STORE_SETTING, args.store)
     result = getattr(runs, args.job)(spark, args.source_dir)
     if args.output:
         result.write.mode("error").parquet(args.output)

@@ -11,13 +11,14 @@ Dense numbering
     sort.
 
 Checks
-    Each check returns the violating rows (empty means the load may proceed):
-    uniqueness and not-NULL on natural keys, and foreign keys against a
-    dimension.
+    The foreign-key check returns the violating rows (empty means the load may
+    proceed).
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,18 +52,14 @@ def global_row_number(
     tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
     pid = F.shiftright(F.col("__mid"), _ID_BITS)
     counts = tagged.groupBy(pid.alias("pid")).count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["pid"]):
-        offsets[int(row["pid"])] = running
-        running += int(row["count"])
-    if not offsets:
+    if not counts:
         return ranged.withColumn(name, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
+    rows_of = {row["pid"]: row["count"] for row in counts}
+    firsts = accumulate((rows_of.get(i, 0) for i in range(max(rows_of))), initial=start)
+    # One text literal, folded into an array once: each row then finds its offset by index.
+    offsets = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
     local = F.col("__mid").bitwiseAND(F.lit(_LOCAL_MASK))
-    return tagged.withColumn(
-        name, (F.lit(start).cast("bigint") + offset_map[pid] + local).cast("bigint")
-    ).drop("__mid")
+    return tagged.withColumn(name, offsets[pid.cast("int")] + local).drop("__mid")
 
 
 def assign_surrogate_keys(df: DataFrame, sk: str, natural_key: str, start: int = 1) -> DataFrame:
@@ -75,24 +72,6 @@ def assign_surrogate_keys(df: DataFrame, sk: str, natural_key: str, start: int =
     return numbered.select(sk, *[c for c in df.columns if c != sk])
 
 
-def check_unique(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Key values held by more than one row, with their row counts."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-
-
-def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows with a NULL in any of ``cols``."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return df.filter(cond)
-
-
-def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One-row summary: NULLs per column, in a single conditional-count pass."""
-    return df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
-
-
 def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL ``fk`` has no matching ``pk`` in ``parent``."""
     keys = parent.select(F.col(pk).alias("__pk")).distinct()

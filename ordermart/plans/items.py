@@ -8,6 +8,7 @@ collapsed, and only orders passing the silver status filter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermart.functions import is_kept_status
 from ordermart.operators.rows import latest_batch_rows
@@ -34,4 +35,13 @@ def current_item_rows(bronze: DataFrame) -> DataFrame:
 
 
 def current_order_items(bronze: DataFrame) -> DataFrame:
-    return current_item_rows(bronze).select(*ITEM_COLUMNS)
+    """Item columns of the current rows.
+
+    Repeats are told apart by all columns, but only the item columns travel: a
+    digest stands for the others, so no review text is shuffled.
+    """
+    others = [(c, t) for c, t in bronze.dtypes if c not in (*ITEM_COLUMNS, "batch_id")]
+    # Adding 0.0 turns -0.0 into the 0.0 that it equals.
+    values = [(F.col(c) + F.lit(0.0) if t == "double" else F.col(c)).cast("string").alias(c) for c, t in others]
+    narrow = bronze.select(*ITEM_COLUMNS, "batch_id", F.sha2(F.to_json(F.struct(*values)), 256).alias("others"))
+    return current_item_rows(narrow).select(*ITEM_COLUMNS)

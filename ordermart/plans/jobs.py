@@ -8,6 +8,8 @@ unchanged.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,6 +18,8 @@ from ordermart.plans.bronze import bronze_orders
 from ordermart.plans.gold import AtType
 from ordermart.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -66,45 +70,49 @@ def read_silver(store: TableStore) -> dict[str, DataFrame]:
     return {n: store.read("silver", n) for n in SILVER_NAMES}
 
 
-def _gold_refresh(store: TableStore, at: AtType) -> tuple[dict[str, int], bool]:
-    build = gold.build_gold(read_silver(store), at)
+def refresh_gold(store: TableStore, silver_tables: dict[str, DataFrame], at: AtType = None, also: dict | None = None) -> dict[str, int]:
+    """Publish the gold tables of these silver tables, with the tables in ``also``, in one commit.
+
+    Returns the rows of each gold table; nothing is written and the result is empty when a check fails.
+    """
+    build = gold.build_gold(silver_tables, at)
     if not build.ok:
-        return {n: 0 for n in gold.GOLD_TABLES}, False
-    written = store.overwrite_all({("gold", n): build.tables[n] for n in gold.GOLD_TABLES})
-    return {n: written[("gold", n)] for n in gold.GOLD_TABLES}, True
+        return {}
+    written = store.overwrite_all({("gold", n): build.tables[n] for n in gold.GOLD_TABLES} | (also or {}))
+    return {n: written[("gold", n)] for n in gold.GOLD_TABLES}
 
 
 def gold_full_refresh(store: TableStore, at: AtType = None) -> DataFrame:
     """Replace all four gold tables together, or none when any check fails."""
-    counts, ok = _gold_refresh(store, at)
-    status = "loaded" if ok else "rejected"
-    return store.spark.createDataFrame([(n, counts[n], status) for n in gold.GOLD_TABLES], STATUS_SCHEMA)
+    counts = refresh_gold(store, read_silver(store), at)
+    status = "loaded" if counts else "rejected"
+    return store.spark.createDataFrame([(n, counts.get(n, 0), status) for n in gold.GOLD_TABLES], STATUS_SCHEMA)
 
 
 def daily_end_to_end_run(store: TableStore, feed: DataFrame, at: AtType = None) -> DataFrame:
-    """Bronze, then silver, then gold; a failed layer stops the later ones."""
+    """Bronze, then silver, then gold; a layer that isn't loaded stops the later ones.
+
+    A layer whose load is refused by its checks, or ends in an error, is
+    'rejected' and keeps its old tables. The error is logged. Later layers are 'skipped'.
+    """
+    layers = [
+        ("bronze", [BRONZE_TABLE[1]], lambda: {BRONZE_TABLE[1]: load_bronze(store, feed, at)}),
+        ("silver", SILVER_NAMES, lambda: _silver_counts(store)),
+        ("gold", gold.GOLD_TABLES, lambda: refresh_gold(store, read_silver(store), at)),
+    ]
     rows: list[tuple[str, str, int, str]] = []
-    failed = False
-    try:
-        n = load_bronze(store, feed, at)
-        rows.append(("bronze", BRONZE_TABLE[1], n, "loaded"))
-    except Exception:
-        rows.append(("bronze", BRONZE_TABLE[1], 0, "failed"))
-        failed = True
-    if failed:
-        rows += [("silver", n, 0, "skipped") for n in SILVER_NAMES]
-    else:
-        try:
-            counts = _silver_counts(store)
-            rows += [("silver", n, counts[n], "loaded") for n in SILVER_NAMES]
-        except Exception:
-            rows += [("silver", n, 0, "failed") for n in SILVER_NAMES]
-            failed = True
-    if failed:
-        rows += [("gold", n, 0, "skipped") for n in gold.GOLD_TABLES]
-    else:
-        counts, ok = _gold_refresh(store, at)
-        rows += [("gold", n, counts[n], "loaded" if ok else "rejected") for n in gold.GOLD_TABLES]
+    status = "loaded"
+    for layer, names, load in layers:
+        counts: dict[str, int] = {}
+        if status == "loaded":
+            try:
+                counts = load()
+            except Exception:
+                log.exception("the %s layer could not be loaded", layer)
+            status = "loaded" if counts else "rejected"
+        else:
+            status = "skipped"
+        rows += [(layer, n, counts.get(n, 0), status) for n in names]
     return store.spark.createDataFrame(rows, RUN_SCHEMA)
 
 

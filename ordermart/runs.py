@@ -1,16 +1,17 @@
 """Runnable jobs: each reads the raw tables from a source folder and returns a DataFrame.
 
 Every function here takes ``(spark, source_dir)``, where ``source_dir`` holds
-one Parquet table per input (``order_feed``, ``api_pages``,
-``dim_customer_prev``, ``dim_product_prev``). Jobs that write tables do so
-into a fresh store folder under the session's warehouse directory and return
-their report; pure queries return the result lazily.
+one Parquet table per input (``order_feed``, ``order_archive``, ``api_pages``,
+``dim_customer_prev``, ``dim_product_prev``). Jobs that write tables do so in
+the store that ``spark.ordermart.store`` names, or else in a fresh folder under the
+session's warehouse directory. Pure queries return the result lazily.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.lineage import materialize
 from ordermart.plans import analytics, bronze, items, silver
 from ordermart.sources import read_order_feed
 
@@ -218,6 +219,45 @@ def daily_end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.daily_end_to_end_run(_store(spark), read_order_feed(spark, source_dir))
 
 
+def gold_star_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the archived orders to gold and restore their natural keys from the stored star."""
+    from ordermart.plans import warehouse
+    from ordermart.sources.feed import read_order_archive
+
+    return warehouse.gold_star_round_trip(_store(spark), read_order_archive(spark, source_dir))
+
+
+def star_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the archived orders to gold and answer the sales cube from the stored star."""
+    from ordermart.plans import warehouse
+    from ordermart.sources.feed import read_order_archive
+
+    store = _store(spark)
+    if not warehouse.load_star(store, read_order_archive(spark, source_dir)):
+        raise RuntimeError("the gold checks refused the archived orders")
+    return warehouse.star_sales_cube(store)
+
+
+def gold_load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import warehouse
+
+    return warehouse.gold_load_with_quarantine(_store(spark), read_order_feed(spark, source_dir))
+
+
+# Review texts and city names ----------------------------------------------------
+
+def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import texts
+
+    return texts.review_complaint_words(silver.silver_reviews(_bronze(spark, source_dir)))
+
+
+def city_name_standardisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ordermart.plans import texts
+
+    return texts.city_name_standardisation(silver.silver_customers(_bronze(spark, source_dir)))
+
+
 # Audits and the time dimension ------------------------------------------------
 
 def status_filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,26 +395,29 @@ def order_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     return state.order_status_mix_by_month(_bronze(spark, source_dir))
 
 
+def _replace_dimension(spark: SparkSession, merged: DataFrame, name: str) -> DataFrame:
+    """Store a merged dimension under its own columns; return it with what happened to each row."""
+    merged = materialize(merged)
+    _store(spark).overwrite(merged.drop("action"), "gold", name)
+    return merged
+
+
 def customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merged customer dimension, written as the new dimension and read back."""
+    """The merged customer dimension, written as the new dimension."""
     from ordermart.plans import state
     from ordermart.sources import read_dim_customer_prev
 
     merged = state.customer_dimension_upsert(read_dim_customer_prev(spark, source_dir), _bronze(spark, source_dir))
-    store = _store(spark)
-    store.overwrite(merged, "gold", "dim_cliente")
-    return store.read("gold", "dim_cliente")
+    return _replace_dimension(spark, merged, "dim_cliente")
 
 
 def product_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merged product dimension, written as the new dimension and read back."""
+    """The merged product dimension, written as the new dimension."""
     from ordermart.plans import state
     from ordermart.sources import read_dim_product_prev
 
     merged = state.product_dimension_upsert(read_dim_product_prev(spark, source_dir), _bronze(spark, source_dir))
-    store = _store(spark)
-    store.overwrite(merged, "gold", "dim_produto")
-    return store.read("gold", "dim_produto")
+    return _replace_dimension(spark, merged, "dim_produto")
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -496,7 +539,7 @@ def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
     store = _store(spark)
     sj.stream_bronze_ingest(_stream(spark, source_dir), store)
-    return sj.read_stream_bronze(store).select(
+    return store.read(*sj.BRONZE_TABLE).select(
         "order_id", "customer_id", "product_id", "order_status", "order_purchase_timestamp",
         "price", "freight_value", "review_score", "batch_id", "landed_at", "ingestion_timestamp",
     )

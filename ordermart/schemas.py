@@ -44,6 +44,9 @@ ORDER_FEED_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in FEED_FIELDS + LANDING_FIELDS]
 )
 
+# The archive of settled orders adds the id of each record.
+ORDER_ARCHIVE_SCHEMA = T.StructType([T.StructField("archive_id", T.LongType(), True), *RECORD_SCHEMA.fields])
+
 # Feed strings that bronze parses into wall-clock timestamps.
 TIMESTAMP_COLUMNS = [
     "order_purchase_timestamp",

@@ -2,11 +2,10 @@
 
 Each response row carries its HTTP status and raw body. A good body is a JSON
 envelope ``{"pagina", "total_linhas", "linhas_por_pagina", "dados": [...]}``.
-Bodies are parsed with Spark's JSON reader against declared schemas: once with
-the typed 25-field record schema and once with every field read as raw
-text. A field whose raw value is present but whose typed value is NULL could
-not be bound (a quoted zip code, a fraction where an int belongs, a string
-where a number belongs), which marks the record corrupt.
+Records are read with every field as text, after each JSON string of the body
+got a mark in front. So a field's text tells its JSON type, and a value of the
+wrong type (a quoted number, a number in a text field, a fraction where an
+int belongs) becomes NULL and marks the record corrupt.
 """
 
 from __future__ import annotations
@@ -25,17 +24,19 @@ ENVELOPE_SCHEMA = T.StructType(
         T.StructField("dados", T.ArrayType(RECORD_SCHEMA)),
     ]
 )
-RAW_ENVELOPE_SCHEMA = T.StructType(
+_MARK = "s"
+MARKED_ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField(
-            "dados",
-            T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n, _ in FEED_FIELDS])),
+            f"{_MARK}dados",
+            T.ArrayType(T.StructType([T.StructField(f"{_MARK}{n}", T.StringType()) for n, _ in FEED_FIELDS])),
         ),
     ]
 )
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
-# Spark's JSON reader renders a bare NaN token in a text field as this literal.
-_BARE_NAN_TEXT = '"NaN"'
+
+_LONGEST = 2**31 - 1
 
 
 def parse_envelopes(responses: DataFrame) -> DataFrame:
@@ -55,8 +56,14 @@ def record_count(env: Column) -> Column:
     return F.coalesce(F.size(env.getField("dados")), F.lit(-1))
 
 
-def _bound_text(c: Column) -> Column:
-    return F.when(c == F.lit(_BARE_NAN_TEXT), F.lit("nan")).otherwise(c)
+def _bound(raw: Column, dtype: T.DataType) -> Column:
+    """A field's value from its marked text, or NULL where the JSON type doesn't fit."""
+    bare_nan = raw.isin("NaN", '"NaN"')  # the JSON reader may put quotes around a bare NaN
+    if isinstance(dtype, T.StringType):
+        return F.when(raw.startswith(_MARK), F.substring(raw, 2, _LONGEST)).when(bare_nan, F.lit("nan"))
+    if isinstance(dtype, T.DoubleType):
+        return F.when(raw.rlike("^-?[0-9]"), raw.try_cast("double")).when(bare_nan, F.lit(float("nan")))
+    return F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast(dtype))
 
 
 def unnest_records(pages: DataFrame) -> DataFrame:
@@ -66,30 +73,16 @@ def unnest_records(pages: DataFrame) -> DataFrame:
     ``page``, ``pos`` (1-based), the 25 fields, ``corrupt`` and
     ``bad_field`` (the first field in schema order that could not be bound).
     """
-    both = pages.select(
-        "run_id",
-        "page",
-        F.arrays_zip(
-            F.from_json("body", ENVELOPE_SCHEMA).getField("dados").alias("t"),
-            F.from_json("body", RAW_ENVELOPE_SCHEMA).getField("dados").alias("r"),
-        ).alias("z"),
-    )
-    exploded = both.select("run_id", "page", F.posexplode("z").alias("p", "rec"))
-    cols = []
-    bad_checks = []
-    for name, dtype in FEED_FIELDS:
-        typed = F.col("rec.t").getField(name)
-        raw = F.col("rec.r").getField(name)
-        cols.append((_bound_text(typed) if isinstance(dtype, T.StringType) else typed).alias(name))
-        if not isinstance(dtype, T.StringType):
-            bad_checks.append((name, raw.isNotNull() & typed.isNull()))
-    first_bad = None
-    for name, cond in bad_checks:
-        first_bad = F.when(cond, F.lit(name)) if first_bad is None else first_bad.when(cond, F.lit(name))
+    marked = F.regexp_replace("body", _JSON_STRING, f'"{_MARK}$1"')
+    records = F.from_json(marked, MARKED_ENVELOPE_SCHEMA).getField(f"{_MARK}dados")
+    exploded = pages.select("run_id", "page", F.posexplode(records).alias("p", "rec"))
+    raw = {name: F.col("rec").getField(f"{_MARK}{name}") for name, _ in FEED_FIELDS}
+    bound = {name: _bound(raw[name], dtype) for name, dtype in FEED_FIELDS}
+    first_bad = F.coalesce(*[F.when(raw[n].isNotNull() & bound[n].isNull(), F.lit(n)) for n in raw])
     return exploded.select(
         "run_id",
         "page",
         (F.col("p") + 1).cast("int").alias("pos"),
-        *cols,
+        *[value.alias(name) for name, value in bound.items()],
         first_bad.alias("bad_field"),
     ).withColumn("corrupt", F.col("bad_field").isNotNull())

@@ -12,6 +12,7 @@ from ordermart.schemas import (
     API_PAGES_SCHEMA,
     DIM_CUSTOMER_PREV_SCHEMA,
     DIM_PRODUCT_PREV_SCHEMA,
+    ORDER_ARCHIVE_SCHEMA,
     ORDER_FEED_SCHEMA,
 )
 
@@ -31,6 +32,10 @@ def read_order_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "order_feed", ORDER_FEED_SCHEMA)
 
 
+def read_order_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "order_archive", ORDER_ARCHIVE_SCHEMA)
+
+
 def read_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "api_pages", API_PAGES_SCHEMA)
 

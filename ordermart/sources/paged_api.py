@@ -3,7 +3,7 @@
 Planning reads page 1 on the driver (``ceil(total_linhas /
 linhas_por_pagina)`` pages). The remaining pages are split into ranges, one
 input partition each, and fetched by executors. Each task stops at its first
-response that is not a good page, and paces its calls so that all tasks
+response that is not a good page, and paces its calls so that the tasks that run
 together keep the API's rate (``interval_s`` between calls overall). Rows are
 ``(page, status, body, fetched_at)``. Land them once (see ``land_responses``)
 so later jobs never call the API again.
@@ -101,7 +101,8 @@ class PagedApiReader(DataSourceReader):
         n = planned_pages(status, body) if _good(status, body) else 1
         per = int(self.options.get("pages_per_partition", "50"))
         ranges = [(a, min(n, a + per - 1)) for a in range(1, n + 1, per)]
-        return [_Range(a, b, len(ranges)) for a, b in ranges]
+        together = min(len(ranges), int(self.options.get("running_tasks", len(ranges))))
+        return [_Range(a, b, together) for a, b in ranges]
 
     def read(self, partition: _Range):
         pause = float(self.options.get("interval_s", "1")) * partition.tasks
@@ -131,9 +132,12 @@ class PagedApiDataSource(DataSource):
 
 
 def read_paged_api(spark: SparkSession, **options: str) -> DataFrame:
-    """Responses of one paging run as a DataFrame (register the source once per session)."""
+    """Responses of one paging run as a DataFrame.
+
+    ``running_tasks`` is how many tasks run at once, by default one for each core of the session.
+    """
     spark.dataSource.register(PagedApiDataSource)
-    reader = spark.read.format(PagedApiDataSource.name())
+    reader = spark.read.format(PagedApiDataSource.name()).option("running_tasks", str(spark.sparkContext.defaultParallelism))
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()

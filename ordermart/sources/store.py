@@ -14,7 +14,8 @@ commit last gives:
   load never leaves readers with a half-replaced star.
 
 Segments are never rewritten or deleted by the store; the root should live on
-storage shared by the whole cluster.
+storage shared by the whole cluster. A table has one writer at a time: of two
+appends that run at once, the later commit would leave out the earlier one's rows.
 """
 
 from __future__ import annotations
@@ -165,8 +166,14 @@ class TableStore:
         return self.append_segment(df, layer, name, note)[1]
 
 
+STORE_SETTING = "spark.ordermart.store"
+
+
 def default_store_root(spark: SparkSession) -> str:
-    """A fresh store folder under the session's warehouse directory."""
+    """The folder that ``spark.ordermart.store`` names, or a fresh one under the session's warehouse."""
+    lasting = spark.conf.get(STORE_SETTING, None)
+    if lasting:
+        return lasting
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{base}/ordermart/run-{stamp}-{uuid.uuid4().hex[:8]}"

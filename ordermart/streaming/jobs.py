@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart.functions import is_kept_status, money
 from ordermart.plans.analytics import seconds_between
 from ordermart.plans.bronze import bronze_orders
+from ordermart.plans.jobs import BRONZE_TABLE
 from ordermart.plans.sql_parts import sql_money_sum, with_base
 from ordermart.plans.state import merge_order_state
 from ordermart.schemas import FEED_COLUMNS
@@ -69,29 +70,17 @@ def _processing_time_bronze(stream: DataFrame) -> DataFrame:
 
 # Continuous bronze --------------------------------------------------------------
 
-BRONZE_STREAM_TABLE = ("bronze", "orders_raw_stream")
-
-
 def stream_bronze_ingest(stream: DataFrame, store: TableStore, available_now: bool = True) -> StreamingQuery:
-    """Type each new feed row and append it to bronze exactly once.
+    """Type each new feed row and append it to the bronze table exactly once.
 
-    A Parquet file sink: Spark's sink log records which files each
-    micro-batch committed, so a restart neither loses nor repeats rows.
+    Each micro-batch is one commit that carries the batch's number, so a batch
+    that is replayed after a restart is not written again.
     """
-    path = f"{store.root}/{BRONZE_STREAM_TABLE[0]}/{BRONZE_STREAM_TABLE[1]}"
-    writer = (
-        _processing_time_bronze(stream)
-        .writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint_path(store, "bronze_ingest"))
-        .outputMode("append")
-    )
-    return _start(writer, available_now)
 
+    def handle(batch: DataFrame, note: str) -> None:
+        store.append(_processing_time_bronze(batch), *BRONZE_TABLE, note=note)
 
-def read_stream_bronze(store: TableStore) -> DataFrame:
-    path = f"{store.root}/{BRONZE_STREAM_TABLE[0]}/{BRONZE_STREAM_TABLE[1]}"
-    return store.spark.read.parquet(path)
+    return _for_each_epoch(stream, store, "bronze_ingest", handle, available_now)
 
 
 # Order state upsert -------------------------------------------------------------
@@ -189,7 +178,6 @@ def hourly_orders_result(store: TableStore) -> DataFrame:
 # Late-row quarantine ----------------------------------------------------------
 
 QUARANTINE = ("bronze", "orders_quarantine")
-ON_TIME_BRONZE = ("bronze", "orders_raw_on_time")
 
 
 def stream_late_record_quarantine(
@@ -213,7 +201,7 @@ def stream_late_record_quarantine(
             "order_id", "product_id", "batch_id", "order_purchase_timestamp", "landed_at", F.col("__lag").alias("lag_days")
         )
         on_time = flagged.filter(~F.col("__late")).drop("__late", "__lag")
-        store.write(appends={QUARANTINE: quarantine, ON_TIME_BRONZE: on_time}, note=note)
+        store.write(appends={QUARANTINE: quarantine, BRONZE_TABLE: on_time}, note=note)
 
     return _for_each_epoch(stream, store, "late_quarantine", handle, available_now)
 
@@ -253,7 +241,8 @@ def stream_dedup_records(
         from pyspark.sql import Window
 
         w = Window.partitionBy("rec").orderBy("landed_at", "batch_id")
-        prev = F.coalesce(F.lag("landed_at").over(w), F.col("seen_at"))
+        # A record that arrives out of order may have landed before the one seen; that one is no earlier arrival.
+        prev = F.greatest(F.lag("landed_at").over(w), F.when(F.col("seen_at") <= F.col("landed_at"), F.col("seen_at")))
         judged = arrivals.withColumn("prev", prev).withColumn(
             "dropped",
             F.coalesce(seconds_between(F.col("prev"), F.col("landed_at")) <= F.lit(horizon_days * DAY_SECONDS), F.lit(False)),

@@ -148,11 +148,11 @@ def test_stream_restart_writes_each_row_once(spark, scratch):
         return read_feed_stream(spark, landing + "/*", pattern="*.parquet")
 
     sj.stream_bronze_ingest(stream(), store)
-    assert sj.read_stream_bronze(store).count() == 3
+    assert store.read(*sj.BRONZE_TABLE).count() == 3
     _landing(spark, landing + "/part2", rows[3:])
     sj.stream_bronze_ingest(stream(), store)
     sj.stream_bronze_ingest(stream(), store)
-    out = sj.read_stream_bronze(store)
+    out = store.read(*sj.BRONZE_TABLE)
     assert sorted(r["order_id"] for r in out.collect()) == [f"o{i}" for i in range(5)]
 
 
@@ -178,6 +178,29 @@ def test_stream_dedup_drops_repeats_within_a_week(spark, scratch):
     assert store.read(*sj.DEDUP_SEEN).count() == 1
 
 
+def test_stream_dedup_keeps_its_state_between_batches(spark, scratch):
+    landing, day = scratch + "/landing", dt.datetime(2018, 1, 10)
+    store = TableStore(spark, scratch + "/store")
+    from ordermart.streaming.source import read_feed_stream
+
+    # The second batch repeats the first within a week; the third landed before both, so it repeats nothing.
+    for i, days in enumerate([0, 5, -2]):
+        _landing(spark, f"{landing}/part{i}", [feed_row(batch_id=i, landed_at=day + dt.timedelta(days=days))])
+        sj.stream_dedup_records(read_feed_stream(spark, landing + "/*", pattern="*.parquet"), store)
+    assert sorted(r["batch_id"] for r in store.read(*sj.DEDUP_KEPT).collect()) == [0, 2]
+
+
+def test_silver_reads_what_was_streamed_to_bronze(spark, scratch):
+    landing = scratch + "/landing"
+    _landing(spark, landing, [feed_row(), feed_row(order_id="late", landed_at=dt.datetime(2019, 1, 1))])
+    store = TableStore(spark, scratch + "/store")
+    from ordermart.streaming.source import read_feed_stream
+
+    sj.stream_late_record_quarantine(read_feed_stream(spark, landing, pattern="*.parquet"), store)
+    jobs.silver_layer_job(store)
+    assert [r["order_id"] for r in store.read("silver", "tb_pedidos").collect()] == ["o1"]
+
+
 def test_hourly_watermark_drops_closed_hours(spark, scratch):
     landing = scratch + "/landing"
     rows = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import MISSING_TEXT
 from ordermart.operators.keys import check_foreign_key, global_row_number
-from ordermart.plans import api, bronze, gold, silver, star, state
+from ordermart.plans import api, bronze, gold, items, silver, star, state
 from tests.rowkit import envelope, feed_df, feed_row, pages_df, record
 
 
@@ -204,6 +204,27 @@ def test_json_records_bind_by_name(spark):
     assert [(b["order_id"], b["field"], b["pos"]) for b in bad] == [("a4", "customer_zip_code_prefix", 4)]
 
 
+def test_json_values_of_another_type_are_corrupt(spark):
+    # Made-up API records: each has one field whose JSON type doesn't fit, but for the last two.
+    wrong = [
+        ("price", '"12.5"'), ("price", '"NaN"'), ("price", "true"), ("customer_city", "12"), ("customer_city", '{"a": "b"}'),
+        ("customer_city", "[1]"), ("customer_zip_code_prefix", "12.5"), ("customer_zip_code_prefix", "99999999999"),
+    ]
+    right = [("customer_city", r'"\"NaN\" {\\"'), ("price", "NaN")]
+    records = ", ".join(f'{{"{name}": {value}}}' for name, value in wrong + right)
+    pages = pages_df(spark, [(1, 1, 1, 200, 0, f'{{"total_linhas": 1, "dados": [{records}]}}')])
+    found = api.api_records(pages).orderBy("pos").collect()
+    assert [r["corrupt"] for r in found] == [True] * len(wrong) + [False] * 2
+    assert all(r[name] is None for r, (name, _) in zip(found, wrong))
+    assert found[-2]["customer_city"] == '"NaN" {\\' and str(found[-1]["price"]) == "nan"
+    assert [r["field"] for r in api.api_corrupt_records(pages).orderBy("pos").collect()] == [name for name, _ in wrong]
+
+
+def test_items_that_differ_only_in_a_text_are_two(spark):
+    rows = [feed_row(), feed_row(), feed_row(review_comment_message="x"), feed_row(landed_at=dt.datetime(2018, 1, 21, 3, 0, 0, 1))]
+    assert items.current_order_items(bronze.bronze_orders(feed_df(spark, rows))).count() == 3
+
+
 def _run(spark, responses):
     return {(r["run_id"], r["page"]) for r in api.api_accepted_pages(pages_df(spark, responses)).collect()}
 
