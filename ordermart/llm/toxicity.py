@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.common import _LOWER, read_table
+from ordermart.llm.common import _LOWER, read_table, store
 
 SIZES = (4, 5, 6)
 SLOT_BITS = 20
@@ -45,7 +45,9 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, rounds: int = 200, penalt
     if not n_toxic or n_toxic == len(toxic):  # with one class or none, there is nothing to tell apart
         share = (n_toxic + 1) / (len(toxic) + 2)
         return weights, float(np.log(share / (1 - share)))
-    counts = [np.bincount(np.concatenate([x for x, y in zip(features, toxic) if y == k]), minlength=1 << SLOT_BITS) for k in (0, 1)]
+    counts = np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)
+    for slots, label in zip(features, toxic):
+        counts[label, slots] += 1
     ratio = np.log((counts[1] + 1) / (n_toxic + 2)) - np.log((counts[0] + 1) / (len(toxic) - n_toxic + 2))
     # Features that tell the classes apart by much more than their count's chance variation.
     total = counts[0] + counts[1]
@@ -100,8 +102,12 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     known = known.groupBy("doc_id").agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS) for k in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-    rows = sample.mapInArrow(_slots, "toxic int, slots binary").collect()
-    return fit([np.frombuffer(row.slots, dtype="<u4") for row in rows], np.array([row.toxic for row in rows], dtype=np.int64))
+    stored = store(sample.mapInArrow(_slots, "toxic int, slots binary"), "toxicity-sample")
+    features, toxic = [], []
+    for row in stored.toLocalIterator():  # one partition of the sample at a time, as all of it would fill the driver's heap
+        features.append(np.frombuffer(row.slots, dtype="<u4"))
+        toxic.append(row.toxic)
+    return fit(features, np.array(toxic, dtype=np.int64))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
