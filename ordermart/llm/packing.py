@@ -1,9 +1,11 @@
 """Packing documents into training windows together with their lexical neighbours.
 
-Documents are encoded once into a table on the shared storage. Each run of
-neighbouring rows in it, of about ``SHARD_TOKENS`` tokens, is a shard with a BM25
-inverted index of its own; document frequencies come from the whole corpus. A
-seed document opens a window, the index returns its nearest unused documents,
+Documents are encoded once into a table on the shared storage. They are dealt by
+content to shards of about ``SHARD_TOKENS`` tokens, so that similar documents meet
+wherever they stand in the table. A tree of planes does this: each plane cuts a
+sample of documents, as BM25 vectors in a few random directions, across the
+direction in which they differ most. Each shard has a BM25 inverted index of its
+own; document frequencies come from the whole corpus. A seed document opens a window, the index returns its nearest unused documents,
 and these fill the window in that order. The one that no longer fits is cut, and
 its rest is the next window's seed. So only a shard's last window can fall
 short. It is cut into sequences whose lengths are powers of two, which need no
@@ -16,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from ordermart.llm.tokens import text_encoder, tokenizer_path
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 1_000_000
+DIRECTIONS = 64
+SAMPLE = 40
+"""Documents for each shard, on average, from which the planes between shards are learnt."""
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 COMMON = 0.1
 """Terms in more than this share of all documents tell nothing about a topic, so queries leave them out."""
@@ -44,17 +49,113 @@ def _encoded(path: str, end_id: int) -> Callable:
 
 
 def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial document frequencies of all token ids in a partition, and under -1 its number of documents."""
-    found, docs = np.zeros(0, dtype=np.int64), 0
+    """Partial document frequencies of all token ids in a partition, and under -1 and -2 its numbers of documents and tokens."""
+    found, docs, tokens = np.zeros(0, dtype=np.int64), 0, 0
     for batch in batches:
         for ids in batch.column("ids"):
-            terms = np.unique(np.frombuffer(ids.as_buffer(), dtype="<u4"))
+            ids = np.frombuffer(ids.as_buffer(), dtype="<u4")
+            terms = np.unique(ids)
             if terms[-1] >= len(found):
                 found = np.pad(found, (0, int(terms[-1]) + 1 - len(found)))
             found[terms] += 1
             docs += 1
+            tokens += len(ids)
     terms = np.flatnonzero(found)
-    yield pa.RecordBatch.from_arrays([pa.array([-1, *terms]), pa.array([docs, *found[terms]])], names=["term", "docs"])
+    yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *terms]), pa.array([tokens, docs, *found[terms]])], names=["term", "docs"])
+
+
+def _places(weight: np.ndarray, mean: float) -> Callable:
+    """Documents' BM25 vectors in ``DIRECTIONS`` random directions. A last, tiny random component tells equal documents apart."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        directions = np.random.default_rng(0).normal(size=(len(weight), DIRECTIONS)).astype(np.float32)
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            found = np.zeros((len(batch), DIRECTIONS + 1))
+            found[:, -1] = rng.random(len(batch)) * 1e-6
+            for row, ids in zip(found, batch.column("ids")):
+                ids = np.frombuffer(ids.as_buffer(), dtype="<u4")
+                terms, times = np.unique(ids, return_counts=True)
+                penalty = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * len(ids) / mean)
+                row[:-1] = (weight[terms] * times / (times + penalty)).astype(np.float32) @ directions[terms]
+            yield batch, found
+
+    return places
+
+
+def _sampled(places: Callable) -> Callable:
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in places(batches):
+            tokens = [len(ids.as_buffer()) // 4 for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), pa.array(tokens, pa.int64())], names=["place", "tokens"])
+
+    return sampled
+
+
+def shard_planes(places: np.ndarray, tokens: np.ndarray, shards: int) -> list[tuple[np.ndarray, float, int, int]]:
+    """Tree of planes (normal, threshold, child below, child above) between shards of about equal numbers of tokens.
+
+    The root comes first. A child that is negative is a shard: -1 is shard 0, -2 is shard 1.
+    """
+    planes: list = []
+    made = 0
+
+    def split(rows: np.ndarray, parts: int) -> int:
+        nonlocal made
+        if parts == 1 or len(rows) < 2:
+            made += 1
+            return -made
+        spread = places[rows, :-1] - places[rows, :-1].mean(axis=0)
+        normal = np.append(np.linalg.eigh(spread.T @ spread)[1][:, -1], 1.0)
+        along = places[rows] @ normal
+        order = np.argsort(along, kind="stable")
+        sums = np.cumsum(tokens[rows[order]])
+        cut = min(max(int(np.searchsorted(sums, sums[-1] * (parts // 2) / parts)), 1), len(rows) - 1)
+        own = len(planes)
+        planes.append(None)
+        below, above = split(rows[order[:cut]], parts // 2), split(rows[order[cut:]], parts - parts // 2)
+        planes[own] = normal, float(along[order[cut - 1 : cut + 1]].mean()), below, above
+        return own
+
+    split(np.arange(len(places)), shards)
+    return planes
+
+
+def shards_of(places: np.ndarray, planes: list[tuple[np.ndarray, float, int, int]]) -> np.ndarray:
+    shard = np.zeros(len(places), dtype=np.int64)
+    left = [(0, np.arange(len(places)))] if planes else []
+    while left:
+        node, rows = left.pop()
+        if node < 0:
+            shard[rows] = -node - 1
+        elif len(rows):
+            normal, threshold, below, above = planes[node]
+            over = places[rows] @ normal > threshold
+            left += [(below, rows[~over]), (above, rows[over])]
+    return shard
+
+
+def _dealt(places: Callable, planes: Broadcast) -> Callable:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in places(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(shards_of(found, planes.value)), *batch.columns], names=["shard", "doc_id", "ids"])
+
+    return dealt
+
+
+def _by_content(encoded: DataFrame, weight: np.ndarray, docs: int, tokens: int, shard_tokens: int) -> DataFrame:
+    """Encoded documents with their shards; the rows of a shard follow each other in one partition."""
+    shards = -(-tokens // shard_tokens)
+    places = _places(weight, tokens / max(docs, 1))
+    planes = []
+    if shards > 1:
+        share = min(1.0, SAMPLE * shards / docs)
+        sample = encoded.select("ids").sample(share, seed=0).mapInArrow(_sampled(places), "place binary, tokens long").toArrow()
+        found = np.frombuffer(b"".join(sample.column("place").to_pylist())).reshape(-1, DIRECTIONS + 1)
+        planes = shard_planes(found, sample.column("tokens").to_numpy(), shards)
+    planes = encoded.sparkSession.sparkContext.broadcast(planes)  # one plane for each shard
+    dealt = encoded.mapInArrow(_dealt(places, planes), "shard long, doc_id long, ids binary")
+    return dealt.repartition("shard").sortWithinPartitions("shard", "doc_id", "ids")
 
 
 class Index:
@@ -141,10 +242,10 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, i
     return out
 
 
-def _packed(weight: np.ndarray, window: int) -> Callable:
+def _packed(weight: np.ndarray, window: int, shard_tokens: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
-        names, docs, tokens = [], [], 0
+        names, docs, tokens, shard = [], [], 0, None
 
         def flush() -> pa.RecordBatch:
             nonlocal sequence
@@ -160,20 +261,21 @@ def _packed(weight: np.ndarray, window: int) -> Callable:
             return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PIECES.split(", ")])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                names.append(doc_id)
-                docs.append(np.frombuffer(ids.as_py(), dtype="<u4"))
-                tokens += len(docs[-1])
-                if tokens >= SHARD_TOKENS:
+            for own, doc_id, ids in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "ids"))):
+                if docs and (own != shard or tokens >= 2 * shard_tokens):  # the sample's shares are not exact
                     yield flush()
                     names, docs, tokens = [], [], 0
+                shard = own
+                names.append(doc_id)
+                docs.append(np.frombuffer(ids, dtype="<u4"))
+                tokens += len(docs[-1])
         if docs:
             yield flush()
 
     return pack
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pieces of all documents with their ids (little-endian, four bytes each) and places in sequences.
 
     Every document is its token ids and then ``end_id``; a null or empty text is that id
@@ -184,11 +286,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window
     encoded = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encoded(tokenizer, end_id), "doc_id long, ids binary"), "encoded")
     counts = encoded.select("ids").mapInArrow(_term_documents, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     counts = {row.term: row.docs for row in counts.collect()}  # one row for each entry of the vocabulary, at most
-    total = counts.pop(-1, 0)
+    total, tokens = counts.pop(-1, 0), counts.pop(-2, 0)
     weight = np.zeros(max(counts, default=0) + 1)
     for term, n in counts.items():
         weight[term] = np.log(1 + (total - n + 0.5) / (n + 0.5)) if n <= max(COMMON * total, 1) else 0
-    return encoded.mapInArrow(_packed(weight, window), PIECES)
+    return _by_content(encoded, weight, total, tokens, shard_tokens).mapInArrow(_packed(weight, window, shard_tokens), PIECES)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

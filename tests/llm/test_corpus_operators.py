@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.language_model import MonotoneList, score_texts
 from ordermart.llm.language_profiles import describe, keep_clean
 from ordermart.llm.neighbour_graph import nearest_neighbours
-from ordermart.llm.packing import pack_documents
+from ordermart.llm.packing import pack_documents, shard_planes, shards_of
 from ordermart.llm.personal_data import classify, find_spans, mask_personal_data
 from ordermart.llm.tokens import tokenizer_path
 
@@ -69,6 +69,28 @@ def test_every_id_is_packed_once(spark):
         assert total & (total - 1) == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_windows_hold_one_topic_from_all_over_the_table(spark):
+    rng = np.random.default_rng(3)
+    topics = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(40)] for _ in range(32)]
+    texts = [" ".join(rng.choice(topics[i % 32], 60)) for i in range(32 * 16)]  # neighbouring rows never share a topic
+    docs = docs_of(spark, texts).coalesce(1)
+    pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), window=1024, shard_tokens=8000).toPandas()
+    assert pieces.groupby("doc_id")["length"].sum().equals(pieces.groupby("doc_id")["doc_tokens"].first())
+    same = pairs = 0
+    for _, rows in pieces.sort_values("offset").groupby("sequence_id"):
+        topic = rows["doc_id"].to_numpy() % 32
+        same, pairs = same + (topic[1:] == topic[:-1]).sum(), pairs + len(topic) - 1
+    assert same > 0.6 * pairs
+
+
+def test_equal_documents_are_dealt_to_several_shards():
+    rng = np.random.default_rng(1)
+    places = np.hstack([np.ones((4000, 64)), rng.random((4000, 1)) * 1e-6])
+    shards = shards_of(places, shard_planes(places[:400], np.ones(400), 8))
+    assert np.bincount(shards, minlength=8).min() > 250
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(9000, 16)).astype(np.float32)
