@@ -32,8 +32,8 @@ DIRECTIONS = 64
 SAMPLE = 40
 """Documents for each shard, on average, from which the planes between shards are learnt."""
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-COMMON = 0.1
-"""Terms in more than this share of all documents tell nothing about a topic, so queries leave them out."""
+FREQUENT = 0.125
+"""Terms in more than this share of a shard's documents are held as rows of a table, which are faster to add up than lists."""
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -163,25 +163,34 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray], weight: np.ndarray) -> None:
         found = [np.unique(ids, return_counts=True) for ids in docs]
-        self.terms = [terms[weight[terms] > 0] for terms, _ in found]
+        self.terms = [terms for terms, _ in found]
         sizes = np.array([len(ids) for ids in docs])
         penalty = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes / sizes.mean())
-        terms = np.concatenate([x for x, _ in found])
+        terms = np.concatenate(self.terms)
         times = np.concatenate([x for _, x in found])
-        owner = np.repeat(np.arange(len(docs)), [len(x) for x, _ in found])
-        kept = np.flatnonzero(weight[terms] > 0)
-        kept = kept[np.argsort(terms[kept], kind="stable")]
-        self.owner = owner[kept]
-        self.score = weight[terms[kept]] * times[kept] * (SATURATION + 1) / (times[kept] + penalty[self.owner])
-        self.bounds = np.searchsorted(terms[kept], np.arange(len(weight) + 1))
+        owner = np.repeat(np.arange(len(docs)), [len(x) for x in self.terms])
+        score = weight[terms] * times * (SATURATION + 1) / (times + penalty[owner])
+        frequent = np.flatnonzero(np.bincount(terms, minlength=len(weight)) > FREQUENT * len(docs))
+        self.row = np.full(len(weight), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), len(docs)), dtype=np.float32)
+        row = self.row[terms]
+        self.table[row[row >= 0], owner[row >= 0]] = score[row >= 0]
+        rare = np.flatnonzero(row < 0)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.owner, self.score = owner[rare], score[rare]
+        self.bounds = np.searchsorted(terms[rare], np.arange(len(weight) + 1))
 
     def nearest(self, doc: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents by falling score; those without a common term come last."""
-        runs = [slice(self.bounds[t], self.bounds[t + 1]) for t in self.terms[doc]]
-        total = np.zeros(len(unused))
+        row = self.row[self.terms[doc]]
+        asked = np.zeros(len(self.table), dtype=np.float32)
+        asked[row[row >= 0]] = 1
+        total = (asked @ self.table).astype(np.float64)
+        runs = [slice(self.bounds[t], self.bounds[t + 1]) for t in self.terms[doc][row < 0]]
         if runs:
             owners, scores = (np.concatenate([x[run] for run in runs]) for x in (self.owner, self.score))
-            total = np.bincount(owners, scores, len(unused))
+            total += np.bincount(owners, scores, len(unused))
         left = np.flatnonzero(unused)
         return left[np.argsort(-total[left], kind="stable")]
 
@@ -289,7 +298,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window
     total, tokens = counts.pop(-1, 0), counts.pop(-2, 0)
     weight = np.zeros(max(counts, default=0) + 1)
     for term, n in counts.items():
-        weight[term] = np.log(1 + (total - n + 0.5) / (n + 0.5)) if n <= max(COMMON * total, 1) else 0
+        weight[term] = np.log(1 + (total - n + 0.5) / (n + 0.5))
     return _by_content(encoded, weight, total, tokens, shard_tokens).mapInArrow(_packed(weight, window, shard_tokens), PIECES)
 
 

@@ -70,16 +70,17 @@ def test_every_id_is_packed_once(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
-def test_windows_hold_one_topic_from_all_over_the_table(spark):
+@pytest.mark.parametrize("n", [32, 4])  # of 4 topics, each has its words in a quarter of all documents
+def test_windows_hold_one_topic_from_all_over_the_table(spark, n):
     rng = np.random.default_rng(3)
-    topics = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(40)] for _ in range(32)]
-    texts = [" ".join(rng.choice(topics[i % 32], 60)) for i in range(32 * 16)]  # neighbouring rows never share a topic
+    topics = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(40)] for _ in range(n)]
+    texts = [" ".join(rng.choice(topics[i % n], 60)) for i in range(512)]  # neighbouring rows never share a topic
     docs = docs_of(spark, texts).coalesce(1)
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), window=1024, shard_tokens=8000).toPandas()
     assert pieces.groupby("doc_id")["length"].sum().equals(pieces.groupby("doc_id")["doc_tokens"].first())
     same = pairs = 0
     for _, rows in pieces.sort_values("offset").groupby("sequence_id"):
-        topic = rows["doc_id"].to_numpy() % 32
+        topic = rows["doc_id"].to_numpy() % n
         same, pairs = same + (topic[1:] == topic[:-1]).sum(), pairs + len(topic) - 1
     assert same > 0.6 * pairs
 
