@@ -6,8 +6,9 @@ neighbours of each node together, forward and reverse ones, and tells those that
 to each other than what they know so far. Queries walk the finished graph greedily:
 they visit the neighbours of their best nodes until these have all been visited.
 
-The graph works on 16-bit vectors; results are scored on the original ones in
-double precision.
+Equal vectors are one node of the graph, so a large group of copies doesn't crowd
+out other neighbours; results list the copies with the smallest vec_ids. All scores are
+those of the original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.common import read_table, store
@@ -33,7 +34,7 @@ MOST_ROUNDS = 8
 TOP = 20
 
 _ROWS = 512
-NEAR = "array<struct<score:float,id:long>>"
+NEAR = "array<struct<score:double,id:long>>"
 
 
 def _valid(vector: Column) -> Column:
@@ -41,15 +42,15 @@ def _valid(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column: pa.Array | pd.Series, kind: str = "<f2") -> np.ndarray:
-    data = column.to_pylist() if isinstance(column, pa.Array) else column.tolist()
-    return np.frombuffer(b"".join(data), dtype=kind).reshape(len(data), -1).astype(np.float32)
+def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
+    if isinstance(column, pd.Series):
+        return np.stack(column.tolist()).astype(np.float64)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        halves = [np.array(x, dtype="<f2").tobytes() for x in batch.column("vector").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(halves, pa.binary())], names=["node", "half"])
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores without their last 12 bits, which depend on the order of addition: a pair has one score wherever it is compared."""
+    return ((np.ascontiguousarray(scores).view(np.int64) + (1 << 11)) & ~0xFFF).view(np.float64)
 
 
 def _sides(planes: np.ndarray) -> Callable:
@@ -59,11 +60,11 @@ def _sides(planes: np.ndarray) -> Callable:
         for batch in batches:
             if not len(batch):
                 continue
-            vectors = _matrix(batch.column("half"))
+            vectors = _matrix(batch.column("vector"))
             for tree, normals in enumerate(planes):
                 bits = (vectors @ normals.T > 0) @ (1 << np.arange(len(normals)))
                 arrays = [pa.array(np.full(len(batch), tree), pa.int32()), pa.array(bits, pa.int64()), *batch.columns]
-                yield pa.RecordBatch.from_arrays(arrays, names=["tree", "side", "node", "half"])
+                yield pa.RecordBatch.from_arrays(arrays, names=["tree", "side", "node", "vector"])
 
     return sides
 
@@ -72,12 +73,12 @@ def _best(scores: np.ndarray, ids: np.ndarray, n: int) -> list[list[dict]]:
     """For each row of scores, the n best ids."""
     n = min(n, scores.shape[1])
     best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-    rows = zip(np.take_along_axis(scores, best, 1).tolist(), ids[best].tolist())
+    rows = zip(_rounded(np.take_along_axis(scores, best, 1)).tolist(), ids[best].tolist())
     return [[{"score": s, "id": i} for s, i in zip(*row) if s > -np.inf] for row in rows]
 
 
 def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
-    vectors, ids = _matrix(block["half"]), block["node"].to_numpy()
+    vectors, ids = _matrix(block["vector"]), block["node"].to_numpy()
     near = []
     for start in range(0, len(ids), _ROWS):
         scores = vectors[start : start + _ROWS] @ vectors.T
@@ -92,11 +93,11 @@ def _merged(lists: DataFrame) -> DataFrame:
     return lists.groupBy("node").agg(F.slice(F.sort_array(every, asc=False), 1, NEIGHBOURS).alias("near"))
 
 
-def _first_graph(halves: DataFrame, n: int, seed: int) -> DataFrame:
-    width = len(halves.first()["half"]) // 2
+def _first_graph(nodes: DataFrame, n: int, seed: int) -> DataFrame:
+    width = len(nodes.first()["vector"])
     bits = int(np.ceil(np.log2(n / BLOCK))) if n > BLOCK else 0
     planes = np.random.default_rng(seed).normal(size=(TREES if bits else 1, bits, width)).astype(np.float32)
-    rows = halves.mapInArrow(_sides(planes), "tree int, side long, node long, half binary")
+    rows = nodes.mapInArrow(_sides(planes), f"tree int, side long, node long, vector {nodes.schema['vector'].dataType.simpleString()}")
     sizes = rows.groupBy("tree", "side").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     parts = rows.join(sizes, ["tree", "side"]).withColumn("part", F.pmod(F.xxhash64("tree", "node"), "parts"))
     return _merged(parts.groupBy("tree", "side", "part").applyInPandas(_compare_block, f"node long, near {NEAR}"))
@@ -104,20 +105,20 @@ def _first_graph(halves: DataFrame, n: int, seed: int) -> DataFrame:
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the members of each centre, whose rows follow each other, and tell each the best that it doesn't know."""
-    names = ["centre", "member", "worst", "half"]
+    names = ["centre", "member", "worst", "vector"]
     kept: pa.Table | None = None
 
     def told(table: pa.Table) -> Iterator[pa.RecordBatch]:
         centre, member, worst = (table.column(c).to_numpy() for c in names[:3])
-        vectors = _matrix(table.column("half").combine_chunks())
+        vectors = _matrix(table.column("vector").combine_chunks())
         cuts = np.flatnonzero(np.diff(centre)) + 1
         found = []
         for a, b in zip([0, *cuts], [*cuts, len(centre)]):
-            scores = vectors[a:b] @ vectors[a:b].T
+            scores = _rounded(vectors[a:b] @ vectors[a:b].T)
             i, j = np.nonzero((scores > worst[a:b, None]) & (member[a:b, None] != member[a:b]))
             found.append((member[a + i], member[a + j], scores[i, j]))
         node, other, score = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score, pa.float32())], names=["node", "id", "score"])
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score, pa.float64())], names=["node", "id", "score"])
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -133,7 +134,7 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from told(kept)
 
 
-def _round(graph: DataFrame, halves: DataFrame, number: int) -> DataFrame:
+def _round(graph: DataFrame, nodes: DataFrame, number: int) -> DataFrame:
     """Lists of new neighbours that the nodes hear of in one round."""
     edges = graph.select("node", F.explode("near.id").alias("id"))
 
@@ -143,21 +144,21 @@ def _round(graph: DataFrame, halves: DataFrame, number: int) -> DataFrame:
     degrees = edges.groupBy("id").agg(F.count("*").alias("degree"))
     forward = edges.where(chance(F.lit(SAMPLE / NEIGHBOURS))).select(F.col("node").alias("centre"), F.col("id").alias("member"))
     reverse = edges.join(degrees, "id").where(chance(SAMPLE / F.col("degree"))).select(F.col("id").alias("centre"), F.col("node").alias("member"))
-    worst = F.when(F.size("near") < NEIGHBOURS, F.lit(float("-inf"))).otherwise(F.element_at("near", -1)["score"]).cast("float")
-    known = graph.select(F.col("node").alias("member"), worst.alias("worst")).join(halves.withColumnRenamed("node", "member"), "member")
-    met = forward.union(reverse).distinct().join(known, "member").select("centre", "member", "worst", "half")
-    told = met.repartition("centre").sortWithinPartitions("centre").mapInArrow(_introduce, "node long, id long, score float").distinct()
+    worst = F.when(F.size("near") < NEIGHBOURS, F.lit(float("-inf"))).otherwise(F.element_at("near", -1)["score"])
+    known = graph.select(F.col("node").alias("member"), worst.alias("worst")).join(nodes.withColumnRenamed("node", "member"), "member")
+    met = forward.union(reverse).distinct().join(known, "member").select("centre", "member", "worst", "vector")
+    told = met.repartition("centre").sortWithinPartitions("centre").mapInArrow(_introduce, "node long, id long, score double").distinct()
     return told.groupBy("node").agg(F.collect_list(F.struct("score", "id")).alias("near"))
 
 
-def build_graph(halves: DataFrame, seed: int = 0) -> DataFrame:
+def build_graph(nodes: DataFrame, seed: int = 0) -> DataFrame:
     """Graph (node, near): each node's nearest nodes found, best first."""
-    n = halves.count()
+    n = nodes.count()
     if not n:
-        return halves.select("node", F.array().cast(NEAR).alias("near"))
-    graph = store(_first_graph(halves, n, seed), "graph")
+        return nodes.select("node", F.array().cast(NEAR).alias("near"))
+    graph = store(_first_graph(nodes, n, seed), "graph")
     for number in range(MOST_ROUNDS if n > BLOCK else 0):
-        better = store(_merged(graph.unionByName(_round(graph, halves, number))), "graph")
+        better = store(_merged(graph.unionByName(_round(graph, nodes, number))), "graph")
         old = graph.select("node", F.col("near").alias("old"))
         changed = better.join(old, "node").agg(F.sum(F.size(F.array_except("near.id", "old.id")))).first()[0]
         graph = better
@@ -169,12 +170,12 @@ def build_graph(halves: DataFrame, seed: int = 0) -> DataFrame:
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            scores = np.einsum("ij,ij->i", _matrix(batch.column("query_half")), _matrix(batch.column("half")))
-            columns = [batch.column("query"), batch.column("node"), pa.array(scores, pa.float32())]
+            scores = _rounded(np.einsum("ij,ij->i", _matrix(batch.column("query_vector")), _matrix(batch.column("vector"))))
+            columns = [batch.column("query"), batch.column("node"), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["query", "id", "score"])
 
 
-def search_graph(graph: DataFrame, halves: DataFrame, queries: DataFrame) -> DataFrame:
+def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     """Greedy search: (query, near) for the given nodes, which start from their own neighbours."""
     wanted = queries.select(F.col("node").alias("query"))
     beams = store(wanted.join(graph.withColumnRenamed("node", "query"), "query").withColumn("visited", F.array("query")), "beams")
@@ -188,8 +189,8 @@ def search_graph(graph: DataFrame, halves: DataFrame, queries: DataFrame) -> Dat
             F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
         )
         new = reached.join(seen, "query").select("query", F.explode(F.array_except("ids", "seen")).alias("node"))
-        pairs = new.join(halves, "node").join(halves.toDF("query", "query_half"), "query")
-        scored = pairs.mapInArrow(_score, "query long, id long, score float").groupBy("query").agg(F.collect_list(F.struct("score", "id")).alias("more"))
+        pairs = new.join(nodes, "node").join(nodes.toDF("query", "query_vector"), "query")
+        scored = pairs.mapInArrow(_score, "query long, id long, score double").groupBy("query").agg(F.collect_list(F.struct("score", "id")).alias("more"))
         near = F.slice(F.sort_array(F.concat("near", F.coalesce("more", F.array().cast(NEAR))), asc=False), 1, NEIGHBOURS)
         visited = F.array_union("visited", best)
         beams = store(beams.join(scored, "query", "left").select("query", near.alias("near"), visited.alias("visited")), "beams")
@@ -199,8 +200,7 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (batch.column(c).to_pylist() for c in ("query_vector", "vector"))
         scores = [float(np.dot(np.array(x, dtype=np.float64), np.array(y, dtype=np.float64))) for x, y in zip(a, b)]
-        columns = [*(batch.column(c) for c in ("query", "query_id", "vec_id")), pa.array(scores, pa.float64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["query", "query_id", "vec_id", "score"])
+        yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("node"), pa.array(scores, pa.float64())], names=["query", "node", "score"])
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
@@ -212,23 +212,30 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = TOP) ->
     width. Other columns are not read. A table of one vector or none has no
     results.
     """
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     rows = vectors.where(_valid(F.col("embedding"))).select(
-        F.monotonically_increasing_id().alias("node"),
+        F.monotonically_increasing_id().alias("row"),
         F.col("vec_id").cast("long"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").cast(kind).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     )
     rows = store(rows, "vectors")
-    halves = store(rows.select("node", "vector").mapInArrow(_halves, "node long, half binary"), "halves")
-    graph = build_graph(halves)
-    found = search_graph(graph, halves, rows.where("is_query")).select("query", F.explode("near.id").alias("node"))
-    pairs = found.join(rows.select("node", "vec_id", "vector"), "node").join(
-        rows.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query_vector")), "query"
-    )
-    scored = pairs.select("query", "query_id", "vec_id", "query_vector", "vector").mapInArrow(_exact, "query long, query_id long, vec_id long, score double")
-    order = F.struct((-F.col("score")).alias("down"), "vec_id", "score")
-    best = scored.groupBy("query", "query_id").agg(F.slice(F.array_sort(F.collect_list(order)), 1, top).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("place", "x")).select(
+    # Equal scores go to the larger node number, so numbers rise as vec_ids fall.
+    distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first")).orderBy(F.desc("first"))
+    nodes = store(distinct.select(F.monotonically_increasing_id().alias("node"), "vector"), "nodes")
+    members = store(rows.join(nodes, "vector").select("node", "row", "vec_id", "is_query"), "members")
+    asking = members.where("is_query")
+    found = search_graph(build_graph(nodes), nodes, asking.select("node").distinct())
+    found = found.select("query", F.explode(F.array_union(F.array("query"), "near.id")).alias("node"))
+    pairs = found.join(nodes, "node").join(nodes.toDF("query", "query_vector"), "query")
+    scored = pairs.select("query", "node", "query_vector", "vector").mapInArrow(_exact, "query long, node long, score double")
+    # One more than asked for, since a query may be among them itself.
+    place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id", "row"))
+    first = members.select("node", "row", "vec_id", place.alias("place")).where(F.col("place") <= top + 1)
+    order = F.struct((-F.col("score")).alias("down"), "vec_id", "row", "score")
+    best = scored.join(first, "node").groupBy("query").agg(F.slice(F.array_sort(F.collect_list(order)), 1, top + 1).alias("best"))
+    others = F.slice(F.filter("best", lambda x: x["row"] != F.col("row")), 1, top)
+    return asking.join(best.withColumnRenamed("query", "node"), "node").select(F.col("vec_id").alias("query_id"), F.posexplode(others).alias("place", "x")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.col("x.vec_id").alias("vec_id"), F.col("x.score").alias("score")
     )
 

@@ -113,6 +113,23 @@ def test_search_finds_the_nearest(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_tells_copies_and_near_copies_apart(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[:500] = vectors[0]
+    vectors[500:1000] = vectors[500] * (1 + 0.003 * rng.normal(size=(500, 16)))
+    vectors = vectors.astype(np.float32)
+    ids = rng.permutation(1500)
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0).toPandas()
+    assert found["query_id"].nunique() == 30
+    exact = vectors.astype(np.float64)
+    for query, near in found.sort_values("rank").groupby("query_id"):
+        own = int(np.flatnonzero(ids == query)[0])
+        order = np.lexsort((ids, -(exact * exact[own]).sum(axis=1)))
+        assert near["vec_id"].tolist() == ids[order[order != own][:20]].tolist()
+
+
 @pytest.mark.parametrize("top", [10, 10**6, 2**45, 2**64 - 1])
 def test_monotone_lists_find_their_values(top):
     values = np.unique(np.random.default_rng(1).integers(0, top, 10_000, dtype=np.uint64))
