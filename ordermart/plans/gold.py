@@ -111,14 +111,14 @@ def key_is_valid(df: DataFrame, key: str) -> bool:
 
 # Unkeyed projections (keys are added once the checks pass) ------------------
 
-def _customer_rows(customers: DataFrame, at: AtType) -> DataFrame:
+def customer_rows(customers: DataFrame, at: AtType) -> DataFrame:
     return customers.select(
         "customer_id", "customer_city", "customer_state", "customer_zip_code_prefix",
         load_time(at).alias("ingestion_timestamp"),
     )
 
 
-def _product_rows(products: DataFrame, at: AtType) -> DataFrame:
+def product_rows(products: DataFrame, at: AtType) -> DataFrame:
     return products.select(
         "product_id",
         "product_category_name",
@@ -128,7 +128,7 @@ def _product_rows(products: DataFrame, at: AtType) -> DataFrame:
     )
 
 
-def _review_rows(reviews: DataFrame, at: AtType) -> DataFrame:
+def review_rows(reviews: DataFrame, at: AtType) -> DataFrame:
     return reviews.select(
         F.col("order_id").alias("order_id_nk"),
         money("review_score").alias("review_score"),
@@ -148,24 +148,24 @@ def dim_customer(customers: DataFrame, at: AtType = None, checked: bool = False)
     """Customer dimension, or no rows when ``customer_id`` is NULL or repeated."""
     if not checked and not key_is_valid(customers, "customer_id"):
         return empty(customers.sparkSession, DIM_CUSTOMER_SCHEMA)
-    return _keyed(_customer_rows(customers, at), "cliente_sk", "customer_id", DIM_CUSTOMER_SCHEMA)
+    return _keyed(customer_rows(customers, at), "cliente_sk", "customer_id", DIM_CUSTOMER_SCHEMA)
 
 
 def dim_product(products: DataFrame, at: AtType = None, checked: bool = False) -> DataFrame:
     """Product dimension with measures as decimal(18,2), or no rows on a key violation."""
     if not checked and not key_is_valid(products, "product_id"):
         return empty(products.sparkSession, DIM_PRODUCT_SCHEMA)
-    return _keyed(_product_rows(products, at), "produto_sk", "product_id", DIM_PRODUCT_SCHEMA)
+    return _keyed(product_rows(products, at), "produto_sk", "product_id", DIM_PRODUCT_SCHEMA)
 
 
 def dim_review(reviews: DataFrame, at: AtType = None, checked: bool = False) -> DataFrame:
     """Review dimension keyed by order id, or no rows unless each order has one review."""
     if not checked and not key_is_valid(reviews, "order_id"):
         return empty(reviews.sparkSession, DIM_REVIEW_SCHEMA)
-    return _keyed(_review_rows(reviews, at), "revisao_sk", "order_id_nk", DIM_REVIEW_SCHEMA)
+    return _keyed(review_rows(reviews, at), "revisao_sk", "order_id_nk", DIM_REVIEW_SCHEMA)
 
 
-def _fact_lookups(orders: DataFrame, customers: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_lookups(orders: DataFrame, customers: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     return lookup_keys(
         orders,
         [
@@ -176,7 +176,7 @@ def _fact_lookups(orders: DataFrame, customers: DataFrame, products: DataFrame,
     )
 
 
-def _fact_rows(looked_up: DataFrame, at: AtType) -> DataFrame:
+def fact_rows(looked_up: DataFrame, at: AtType) -> DataFrame:
     return looked_up.select(
         "order_id", "cliente_sk", "produto_sk", "revisao_sk", "order_status",
         "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
@@ -199,7 +199,7 @@ def fact_orders(
     spark = orders.sparkSession
     if not dims_ok:
         return empty(spark, FACT_SCHEMA)
-    looked = _fact_lookups(orders, customers_dim, products_dim, reviews_dim)
+    looked = fact_lookups(orders, customers_dim, products_dim, reviews_dim)
     if not checked:
         if not key_is_valid(orders, "order_id"):
             return empty(spark, FACT_SCHEMA)
@@ -208,7 +208,7 @@ def fact_orders(
         )
         if misses.limit(1).count() > 0:
             return empty(spark, FACT_SCHEMA)
-    return _keyed(_fact_rows(looked, at), "fato_pedido_sk", "order_id", FACT_SCHEMA)
+    return _keyed(fact_rows(looked, at), "fato_pedido_sk", "order_id", FACT_SCHEMA)
 
 
 # Validation ------------------------------------------------------------------

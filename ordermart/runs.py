@@ -238,6 +238,16 @@ def star_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.star_sales_cube(store)
 
 
+def gold_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the archived orders to the stored star; a new store takes over the dimensions of an earlier load first."""
+    from ordermart.plans import incremental
+    from ordermart.sources import feed
+
+    store = _store(spark)
+    incremental.seed_dimensions(store, feed.read_dim_customer_prev(spark, source_dir), feed.read_dim_product_prev(spark, source_dir))
+    return incremental.gold_incremental_load(store, feed.read_order_archive(spark, source_dir))
+
+
 def gold_load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import warehouse
 
@@ -374,6 +384,24 @@ def api_ingest_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return api.api_ingest_resume(_store(spark), _pages(spark, source_dir))
 
 
+def api_pages_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch every recorded paging run again, as from the API, and land its responses."""
+    from ordermart.plans import api_jobs
+    from ordermart.sources.feed import read_api_pages
+
+    recorded = read_api_pages(spark, source_dir)
+    return api_jobs.api_pages_landing_job(_store(spark), recorded, api_jobs.recorded_transport(recorded))
+
+
+def api_fetch_to_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch every recorded paging run again, as from the API, and load the whole ones to bronze."""
+    from ordermart.plans import api_jobs
+    from ordermart.sources.feed import read_api_pages
+
+    recorded = read_api_pages(spark, source_dir)
+    return api_jobs.api_fetch_to_bronze_job(_store(spark), recorded, api_jobs.recorded_transport(recorded))
+
+
 def api_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import api
 

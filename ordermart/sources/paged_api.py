@@ -37,7 +37,7 @@ RESPONSE_SCHEMA = StructType(
 )
 
 
-def _fetch(options: dict, page: int) -> tuple[int, str]:
+def fetch_page(options: dict, page: int) -> tuple[int, str]:
     transport = options.get("transport", "http")
     if transport == "files":
         root = options["path"]
@@ -96,7 +96,7 @@ class PagedApiReader(DataSourceReader):
         self.options = dict(options)
 
     def partitions(self):
-        status, body = _fetch(self.options, 1)
+        status, body = fetch_page(self.options, 1)
         self.options["__first"] = json.dumps([status, body])
         n = planned_pages(status, body) if _good(status, body) else 1
         per = int(self.options.get("pages_per_partition", "50"))
@@ -111,7 +111,7 @@ class PagedApiReader(DataSourceReader):
                 status, body = json.loads(self.options["__first"])
             else:
                 time.sleep(pause)
-                status, body = _fetch(self.options, page)
+                status, body = fetch_page(self.options, page)
             yield (page, status, body, _dt.datetime.now())
             if not _good(status, body):
                 return
