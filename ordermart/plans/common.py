@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermart.functions.parsing import SHOP_TIME_ZONE
+
 # Load time used when a run does not pass its own.
 DEFAULT_LOAD_TIME = "2025-01-01 00:00:00"
 
@@ -23,6 +25,11 @@ def load_time(at: str | _dt.datetime | None) -> Column:
     return F.lit(at).cast("timestamp_ntz")
 
 
+def shop_time_now() -> Column:
+    """The present time on the shop's clock, whatever the session's time zone."""
+    return F.convert_timezone(None, F.lit(SHOP_TIME_ZONE), F.localtimestamp())
+
+
 def month_label(c: Column) -> Column:
     """``yyyy-MM`` of a date or timestamp, as the time dimension labels months."""
     return F.date_format(c, "yyyy-MM")
@@ -35,5 +42,5 @@ def stamp_ingestion(df, at: str | _dt.datetime | None = None, name: str = "inges
     are reproducible; ``None`` uses the default load time; ``"now"`` stamps
     the processing time as shop wall-clock time (one value per query).
     """
-    value = F.localtimestamp() if at == "now" else load_time(at)
+    value = shop_time_now() if at == "now" else load_time(at)
     return df.withColumn(name, value)

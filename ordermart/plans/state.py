@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import is_kept_status, money, money_sum
 from ordermart.operators.keys import global_row_number
+from ordermart.operators.lineage import materialize
 from ordermart.operators.rows import latest_batch_rows
 from ordermart.operators.sequences import next_run_value, run_starts
 from ordermart.plans.bronze import bronze_orders
@@ -68,24 +69,28 @@ STATE_VERSIONS_TABLE = ("gold", "order_state_versions")
 STATE_TABLE = ("gold", "order_state")
 
 
-def merge_order_state(store: TableStore, incoming_bronze: DataFrame) -> DataFrame:
+def merge_order_state(store: TableStore, incoming_bronze: DataFrame, note: str | None = None) -> DataFrame:
     """Merge bronze rows into the order state; re-applying a batch changes nothing.
 
     The store keeps the distinct bronze rows of each order's latest batch and
     the distinct (order, batch) pairs seen; the state is recomputed from
     them. Union plus distinct makes the merge idempotent and independent of
-    arrival order, and the three tables are published in one commit.
+    arrival order. All three tables are dealt to buckets by order, and only the
+    buckets of incoming orders are read, computed and written, in one commit.
     """
     incoming = incoming_bronze.filter(F.col("order_id").isNotNull())
+    held, seen, state = (store.buckets(*table, ["order_id"], incoming) for table in (STATE_ROWS_TABLE, STATE_VERSIONS_TABLE, STATE_TABLE))
     pairs = incoming.select("order_id", "batch_id")
-    if store.exists(*STATE_ROWS_TABLE):
-        held = store.read(*STATE_ROWS_TABLE)
-        incoming = held.unionByName(incoming.select(*held.columns))
-        pairs = store.read(*STATE_VERSIONS_TABLE).unionByName(pairs)
-    latest = latest_batch_rows(incoming, "order_id", "batch_id")
+    if held.rows is not None:
+        incoming = held.rows.unionByName(incoming.select(*held.rows.columns))
+        pairs = seen.rows.unionByName(pairs)
+    latest = materialize(latest_batch_rows(incoming, "order_id", "batch_id"))
     pairs = pairs.distinct()
-    state = _state_from_rows(latest, pairs)
-    store.overwrite_all({STATE_ROWS_TABLE: latest, STATE_VERSIONS_TABLE: pairs, STATE_TABLE: state})
+    current = _state_from_rows(latest, pairs)
+    if state.rows is not None:  # the tables may be in different numbers of buckets
+        current = state.rows.join(current, "order_id", "left_anti").unionByName(current)
+    merges = {STATE_ROWS_TABLE: (held, latest), STATE_VERSIONS_TABLE: (seen, pairs), STATE_TABLE: (state, current)}
+    store.write(merges=merges, note=note)
     return store.read(*STATE_TABLE)
 
 

@@ -134,17 +134,16 @@ class TableStore:
         A table that was never merged, or has outgrown its number of buckets, is taken whole and dealt anew.
         """
         segments = self.segments(layer, name)
-        found = {path: re.search(r"/of=(\d+)/_bucket=(\d+)$", path) for path in segments or {}}
-        of = max((int(place[1]) for place in found.values() if place), default=BUCKETS)
-        total = sum((segments or {}).values())
-        grown = of
+        if segments is None:
+            return Buckets(key, BUCKETS, None, [_UNWRITTEN])
+        found = {path: re.search(r"/of=(\d+)/_bucket=(\d+)$", path) for path in segments}
+        of = grown = max((int(place[1]) for place in found.values() if place), default=BUCKETS)
+        total = sum(segments.values())
         while total > grown * ROWS_PER_BUCKET:
             grown *= 4
         if grown == of:
             wanted = {bucket for (bucket,) in incoming.select(_bucket(key, of)).distinct().collect()}
             found = {path: place for path, place in found.items() if not place or int(place[1]) != of or int(place[2]) in wanted}
-        if segments is None:
-            return Buckets(key, grown, None, [_UNWRITTEN])
         rows = self.spark.read.parquet(*(found or segments))
         return Buckets(key, grown, rows if found else rows.limit(0), list(found))
 

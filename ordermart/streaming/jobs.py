@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions import is_kept_status, money
+from ordermart.operators.lineage import materialize
 from ordermart.plans.analytics import seconds_between
 from ordermart.plans.bronze import bronze_orders
+from ordermart.plans.common import shop_time_now
 from ordermart.plans.jobs import BRONZE_TABLE
 from ordermart.plans.sql_parts import sql_money_sum, with_base
 from ordermart.plans.state import merge_order_state
@@ -46,7 +48,6 @@ def _for_each_epoch(
     job: str,
     handle: Callable[[DataFrame, str], None],
     available_now: bool,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``handle(batch, note)`` once per micro-batch; a replayed epoch is skipped."""
 
@@ -58,14 +59,13 @@ def _for_each_epoch(
 
     writer = (
         stream.writeStream.foreachBatch(run)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_path(store, job))
     )
     return _start(writer, available_now)
 
 
 def _processing_time_bronze(stream: DataFrame) -> DataFrame:
-    return bronze_orders(stream).withColumn("ingestion_timestamp", F.localtimestamp())
+    return bronze_orders(stream).withColumn("ingestion_timestamp", shop_time_now())
 
 
 # Continuous bronze --------------------------------------------------------------
@@ -94,7 +94,7 @@ def stream_order_state_upsert(stream: DataFrame, store: TableStore, available_no
     """
 
     def handle(batch: DataFrame, note: str) -> None:
-        merge_order_state(store, bronze_orders(batch))
+        merge_order_state(store, bronze_orders(batch), note)
 
     return _for_each_epoch(stream, store, "order_state_upsert", handle, available_now)
 
@@ -222,7 +222,9 @@ def stream_dedup_records(
 
     State holds, per record, its latest arrival time, and forgets records
     whose latest arrival is more than ``horizon_days`` before the newest
-    landing seen. Within a micro-batch each record's arrivals are compared
+    landing in the micro-batch. It is dealt to buckets by record, and only those
+    of incoming records are read and written; others forget when next touched.
+    Within a micro-batch each record's arrivals are compared
     with the previous arrival of the same record (in the batch or in state).
     """
 
@@ -233,9 +235,9 @@ def stream_dedup_records(
             .groupBy("rec", "batch_id")
             .agg(F.min("landed_at").alias("landed_at"))
         )
-        if store.exists(*DEDUP_SEEN):
-            seen = store.read(*DEDUP_SEEN)
-            arrivals = arrivals.join(seen, "rec", "left")
+        part = store.buckets(*DEDUP_SEEN, ["rec"], arrivals)
+        if part.rows is not None:
+            arrivals = arrivals.join(part.rows, "rec", "left")
         else:
             arrivals = arrivals.withColumn("seen_at", F.lit(None).cast("timestamp_ntz"))
         from pyspark.sql import Window
@@ -254,16 +256,17 @@ def stream_dedup_records(
             "batch_id",
             "landed_at",
         )
-        latest = judged.groupBy("rec").agg(F.max("landed_at").alias("seen_at"))
-        if store.exists(*DEDUP_SEEN):
-            latest = latest.unionByName(store.read(*DEDUP_SEEN)).groupBy("rec").agg(F.max("seen_at").alias("seen_at"))
-        newest = latest.agg(F.max("seen_at")).first()[0]
+        latest = judged.select("rec", F.col("landed_at").alias("seen_at"))
+        if part.rows is not None:
+            latest = latest.unionByName(part.rows)
+        latest = latest.groupBy("rec").agg(F.max("seen_at").alias("seen_at"))
+        newest = batch.agg(F.max("landed_at")).first()[0]
         import datetime as _dt
 
         if newest is not None:
             horizon = newest - _dt.timedelta(days=horizon_days)
             latest = latest.filter(F.col("seen_at") >= F.lit(horizon))
-        store.write(overwrites={DEDUP_SEEN: latest}, appends={DEDUP_KEPT: kept}, note=note)
+        store.write(merges={DEDUP_SEEN: (part, latest)}, appends={DEDUP_KEPT: kept}, note=note)
 
     return _for_each_epoch(stream, store, "dedup_records", handle, available_now)
 
@@ -277,34 +280,42 @@ REVENUE_TOTALS = ("gold", "revenue_by_state_running")
 def stream_revenue_by_state_running(stream: DataFrame, store: TableStore, available_now: bool = True) -> StreamingQuery:
     """Running rows, orders, revenue and freight per customer state.
 
-    Spark's state store keeps running sums per (state, order); each
-    micro-batch's updated keys replace their rows in the per-order table and
-    the totals table is rebuilt from it in the same commit, so distinct
-    orders per state stay exact.
+    Each micro-batch adds its sums per (state, order) to those stored, in the
+    buckets of its own orders only. The totals change by the same sums, and an
+    order counts once in its state, when it is first seen there.
     """
     kept = bronze_orders(stream).filter(is_kept_status("order_status"))
-    per_order = kept.groupBy("customer_state", "order_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(money("price")).alias("revenue"),
-        F.sum(money("freight_value")).alias("freight"),
-    )
 
     def handle(batch: DataFrame, note: str) -> None:
-        if store.exists(*REVENUE_ORDERS):
-            old = store.read(*REVENUE_ORDERS)
-            cond = old["customer_state"].eqNullSafe(batch["customer_state"]) & old["order_id"].eqNullSafe(batch["order_id"])
-            table = old.join(batch, cond, "left_anti").unionByName(batch)
-        else:
-            table = batch
-        totals = table.groupBy("customer_state").agg(
-            F.sum("rows").cast("bigint").alias("rows"),
-            F.count("order_id").alias("orders"),
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
-            F.coalesce(F.sum("freight"), F.lit(0)).cast("decimal(18,2)").alias("freight"),
+        keys, sums = ["customer_state", "order_id"], ["rows", "revenue", "freight"]
+        new = batch.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(money("price")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+            F.coalesce(F.sum(money("freight_value")), F.lit(0)).cast("decimal(38,2)").alias("freight"),
+        )
+        new = materialize(new.withColumn("is_new", F.lit(True)))
+        part = store.buckets(*REVENUE_ORDERS, keys, new)
+        both = new if part.rows is None else new.unionByName(part.rows.withColumn("is_new", F.lit(False)))
+        orders = materialize(
+            both.groupBy(*keys).agg(
+                *[F.sum(c).cast(new.schema[c].dataType).alias(c) for c in sums],
+                *[F.sum(F.when(F.col("is_new"), F.col(c))).cast(new.schema[c].dataType).alias(f"added_{c}") for c in sums],
+                F.min("is_new").alias("is_new"),
+            )
+        )
+        added = orders.filter("added_rows is not null").groupBy("customer_state").agg(
+            F.sum("added_rows").alias("rows"),
+            F.count(F.when(F.col("is_new"), F.col("order_id"))).alias("orders"),
+            F.sum("added_revenue").alias("revenue"),
+            F.sum("added_freight").alias("freight"),
         )
-        store.write(overwrites={REVENUE_ORDERS: table, REVENUE_TOTALS: totals}, note=note)
+        types = {"rows": "bigint", "orders": "bigint", "revenue": "decimal(18,2)", "freight": "decimal(18,2)"}
+        if store.exists(*REVENUE_TOTALS):
+            added = added.unionByName(store.read(*REVENUE_TOTALS))
+        totals = added.groupBy("customer_state").agg(*[F.sum(c).cast(kind).alias(c) for c, kind in types.items()])
+        store.write(merges={REVENUE_ORDERS: (part, orders.select(*keys, *sums))}, overwrites={REVENUE_TOTALS: totals}, note=note)
 
-    return _for_each_epoch(per_order, store, "revenue_by_state", handle, available_now, output_mode="update")
+    return _for_each_epoch(kept, store, "revenue_by_state", handle, available_now)
 
 
 # Reference SQL (DuckDB) of the final results, compared with the streaming jobs in tests.

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
+
+import pytest
 
 from ordermart.plans import api, gold, jobs, state
 from ordermart.plans.bronze import bronze_orders
@@ -233,6 +236,50 @@ def test_running_revenue_counts_orders_once(spark, scratch):
     assert (out[None]["rows"], out[None]["orders"], str(out[None]["revenue"])) == (1, 1, "0.00")
 
 
+STATEFUL = {
+    "order state": (sj.stream_order_state_upsert, state.STATE_ROWS_TABLE, [state.STATE_TABLE, state.STATE_VERSIONS_TABLE]),
+    "seen records": (sj.stream_dedup_records, sj.DEDUP_SEEN, [sj.DEDUP_SEEN, sj.DEDUP_KEPT]),
+    "revenue": (sj.stream_revenue_by_state_running, sj.REVENUE_ORDERS, [sj.REVENUE_ORDERS, sj.REVENUE_TOTALS]),
+}
+
+
+@pytest.mark.parametrize("job", STATEFUL)
+def test_a_restarted_stream_writes_only_the_state_of_new_rows(spark, scratch, job):
+    from ordermart.streaming.source import read_feed_stream
+
+    start, state_table, results = STATEFUL[job]
+    parts = [
+        [feed_row(order_id=f"o{i}", price=float(i), customer_state="SP" if i % 3 else "RJ") for i in range(200)],
+        [feed_row(order_id="o7", batch_id=2, price=5.5, product_id="p2")],
+        [feed_row(order_id="new", batch_id=3, customer_state="AC")],
+    ]
+    store = TableStore(spark, scratch + "/steps")
+    for i, rows in enumerate(parts):
+        before = store.segments(*state_table) or {}
+        _landing(spark, f"{scratch}/landing/part{i}", rows)
+        for _ in range(2):  # the second start finds nothing new
+            start(read_feed_stream(spark, scratch + "/landing/*", pattern="*.parquet"), store)
+        if before:
+            assert len(before.keys() - store.segments(*state_table).keys()) <= 1 < len(before)
+    at_once = TableStore(spark, scratch + "/at-once")
+    start(read_feed_stream(spark, scratch + "/landing/*", pattern="*.parquet"), at_once)
+    for table in results:
+        assert _table_rows(store, *table) == _table_rows(at_once, *table)
+
+
+def test_load_time_is_the_shops(spark):
+    from ordermart.plans.common import stamp_ingestion
+
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            stamped = stamp_ingestion(spark.range(1), "now").first().ingestion_timestamp
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")
+        shop = dt.datetime.now(ZoneInfo("America/Sao_Paulo")).replace(tzinfo=None)
+        assert abs(shop - stamped) < dt.timedelta(minutes=5)
+
+
 def test_create_layers_is_idempotent(spark, scratch):
     store = TableStore(spark, scratch)
     created = jobs.create_layers(store)
