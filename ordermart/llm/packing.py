@@ -42,7 +42,7 @@ def _encoded(path: str, end_id: int) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            ids = [x + end for x in text_encoder(path).encode(batch.column("text").to_pylist())]
+            ids = [x + end for x in text_encoder(path).encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return encode

@@ -124,7 +124,7 @@ def _segments(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Iter
 
     end, size = np.array([end_id], dtype="<u4").tobytes(), 0
     for batch in batches:
-        for doc_id, found in zip(batch["doc_id"].to_pylist(), text_encoder(path).encode(batch["text"].to_pylist())):
+        for doc_id, found in zip(batch["doc_id"].to_pylist(), text_encoder(path).encode(batch["text"])):
             doc_ids.append(doc_id)
             ids.append(found + end)
             size += len(ids[-1])

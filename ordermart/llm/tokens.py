@@ -1,19 +1,23 @@
-"""Token ids of whole texts by a public tokenizer file, with the ids of repeated words kept in the worker."""
+"""Token ids of whole texts by a public tokenizer file, with the ids of frequent words kept in the worker."""
 
 from __future__ import annotations
 
 import functools
 import os
 from array import array
-from collections.abc import Sequence
-from itertools import chain, filterfalse
+from collections.abc import Iterable
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MARKS = ".,;:!?*#$%&|"
-TEXTS_AT_ONCE = 256
-CACHED_WORDS = 600_000
-"""Words whose ids a worker keeps; when full, it starts again, which changes only the speed."""
+BYTES_AT_ONCE = 4 << 20
+RUNS_AT_ONCE = 200
+CACHED_WORDS = 150_000
+"""After so many new words, those not used since the last such time are forgotten. That bounds memory and changes only the speed."""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,8 +25,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _values(column: pa.Array) -> list:
+    """The values of a column without nulls; much faster than one by one."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class TextEncoder:
-    """Encodes texts exactly as the tokenizer does, one word at a time.
+    """Encodes texts exactly as the tokenizer does, but each distinct word only once.
 
     The tokenizers meant here never join characters across a blank: they
     either drop blanks, or put a blank before a word into that word's first
@@ -34,57 +43,99 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = self._ids([" a"])[0] != self._ids(["a"])[0]
         self.ignores_case = self._ids(["A"]) == self._ids(["a"])
-        self.cache: dict[str, bytes] = {}
+        # A run of letters has one token that begins with its blank, or one that ends the word.
+        edge = (lambda token: token[0] == "Ġ") if self.keeps_blanks else (lambda token: token.endswith("</w>"))
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.is_edge[[i for token, i in vocabulary.items() if edge(token)]] = True
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
-    def _ids(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _new_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words that the cache lacks. Tokens never join a letter or digit to the marks after it, so
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letter_runs(self, runs: list[str]) -> list[bytes]:
+        """Ids of words of letters alone as they follow a blank. Many at once are one text, whose ids are cut at the words' edges."""
+        texts = [" " + " ".join(runs[i : i + RUNS_AT_ONCE]) for i in range(0, len(runs), RUNS_AT_ONCE)]
+        ids = array("I", chain.from_iterable(x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        edges = np.flatnonzero(self.is_edge[np.frombuffer(ids, dtype="<u4")]) if ids else np.zeros(0, dtype=int)
+        if len(edges) != len(runs):  # the tokenizer cuts some of these words itself
+            return self._ids([(" " if self.keeps_blanks else "") + run for run in runs])
+        ends = (np.append(edges[1:], len(ids)) if self.keeps_blanks else edges + 1) * 4
+        ends, whole = ends[: len(runs)].tolist(), ids.tobytes()
+        return [whole[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _new_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that no cache has. Tokens never join a letter or digit to the marks after it, so
         words that differ only in these, or in case where the tokenizer ignores it, are encoded once."""
-        split = {}
-        for word in words:
-            core = word.rstrip(MARKS)
-            if not core or not core[-1].isalnum():
-                core = word
-            split[word] = core.lower() if self.ignores_case and core.isascii() else core, word[len(core) :]
+        whole = pa.array(words, pa.string())
+        cores = pc.utf8_rtrim(whole, MARKS)
+        cores = pc.if_else(pc.match_substring_regex(cores, r"[\p{L}\p{N}]$"), cores, whole)
+        tails = [word[size:] for word, size in zip(words, _values(pc.utf8_length(cores)))]
+        if self.ignores_case:
+            is_ascii = pc.equal(pc.binary_length(cores), pc.utf8_length(cores))
+            cores = pc.if_else(is_ascii, pc.ascii_lower(cores), cores)
+        cores = cores.dictionary_encode()
+        distinct = _values(cores.dictionary)
+        ids = list(map(self.recent.get, distinct))
+        of_letters = _values(pc.match_substring_regex(cores.dictionary, r"^\p{L}+$"))
+        runs = [i for i, found in enumerate(ids) if found is None and of_letters[i]]
+        others = [i for i, found in enumerate(ids) if found is None and not of_letters[i]]
         before = " " if self.keeps_blanks else ""
-        cores = {core for core, _ in split.values()}
-        ids = {core: self.cache[core] for core in cores if self.cache.get(core)}
-        cores = list(cores.difference(ids))
-        ids.update(zip(cores, self._ids([before + core for core in cores])))
-        marks = list({tail for _, tail in split.values()}.difference(self.marks))
+        found = self._letter_runs([distinct[i] for i in runs]) + self._ids([before + distinct[i] for i in others])
+        for i, core_ids in zip(runs + others, found):
+            ids[i] = core_ids
+        marks = list(set(tails).difference(self.marks))
         self.marks.update(zip(marks, self._ids(marks)))
-        return {word: ids[core] + self.marks[tail] for word, (core, tail) in split.items()}
+        return [ids[core] + self.marks[tail] for core, tail in zip(_values(cores.indices), tails)]
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        return [ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in self._encode(texts[i : i + TEXTS_AT_ONCE])]
-
-    def _encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        split = [(text or "").split(" ") for text in texts]
-        heads = [b""] * len(split)
-        if self.keeps_blanks:  # then the cache holds words as they follow a blank, which a text's first one doesn't
-            heads = self._ids([words[0] for words in split])
-            split = [words[1:] for words in split]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words as they follow a blank. Where that isn't defined, there are none."""
+        if len(self.recent) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
             self.marks.clear()
-        new = set(filterfalse(self.cache.__contains__, chain.from_iterable(split)))
+        missing = [word for word in words if word not in self.recent]
+        known = {word: self.older[word] for word in missing if word in self.older}
+        self.recent.update(known)
+        new = [word for word in missing if word not in known]
         if self.keeps_blanks:
-            unsafe = {word for word in new if not word or word[0].isspace()}
-            self.cache.update(dict.fromkeys(unsafe))
-            new -= unsafe
-        self.cache.update(self._new_words(new))
-        return [self._joined(*x) for x in zip(texts, heads, split)]
-
-    def _joined(self, text: str | None, head: bytes, words: list[str]) -> bytes:
-        try:
-            return head + b"".join(map(self.cache.__getitem__, words))
-        except TypeError:  # one of them has no ids of its own
-            return self._ids([text])[0]
+            self.recent.update((word, b"") for word in new if not word or word[0].isspace())
+            new = [word for word in new if word not in self.recent]
+        self.recent.update(zip(new, self._new_words(new)))
+        return list(map(self.recent.__getitem__, words))
+
+    def encode(self, texts: pa.Array | Iterable[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        groups = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+        starts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+        return [ids for start, end in zip(starts, starts[1:]) if end > start for ids in self._encode(texts[start:end])]
+
+    def _encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.split_pattern(texts, " ")
+        sizes = pc.list_value_length(split).to_numpy()
+        firsts = np.cumsum(sizes) - sizes
+        words = split.flatten().dictionary_encode()
+        distinct, codes = _values(words.dictionary), words.indices.to_numpy()
+        ids = self._word_ids(distinct)
+        heads, whole = [b""] * len(texts), np.zeros(len(texts), dtype=bool)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        taken = lengths[codes]
+        if self.keeps_blanks:  # a text's first word follows no blank
+            heads = self._ids([distinct[code] for code in codes[firsts].tolist()])
+            undefined = taken == 0
+            undefined[firsts] = False
+            whole = np.logical_or.reduceat(undefined, firsts)
+            taken[firsts] = 0
+        ends = np.cumsum(taken)
+        places = np.repeat((np.cumsum(lengths) - lengths)[codes] - (ends - taken), taken) + np.arange(ends[-1])
+        found = np.frombuffer(b"".join(ids), dtype="<u4")[places]
+        ends = ends[firsts + sizes - 1].tolist()
+        out = [head + found[start:end].tobytes() for head, start, end in zip(heads, [0, *ends], ends)]
+        for i in np.flatnonzero(whole).tolist():
+            out[i] = self._ids([texts[i].as_py()])[0]
+        return out
 
 
 @functools.cache
