@@ -11,9 +11,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 MARKS = ".,;:!?*#$%&|"
+PLAIN = r"^[\x00-\x7FÀ-ÖØ-öø-ÿ]*$"
+"""Texts whose only change by a tokenizer that ignores case is that letters become small."""
 BYTES_AT_ONCE = 4 << 20
 RUNS_AT_ONCE = 200
 CACHED_WORDS = 150_000
@@ -43,6 +45,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = self._ids([" a"])[0] != self._ids(["a"])[0]
         self.ignores_case = self._ids(["A"]) == self._ids(["a"])
+        self.small_letters = Tokenizer.from_file(path)
+        if self.ignores_case:
+            self.small_letters.normalizer = normalizers.Sequence([])
         # A run of letters has one token that begins with its blank, or one that ends the word.
         edge = (lambda token: token[0] == "Ġ") if self.keeps_blanks else (lambda token: token.endswith("</w>"))
         vocabulary = self.tokenizer.get_vocab()
@@ -55,10 +60,10 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letter_runs(self, runs: list[str]) -> list[bytes]:
+    def _letter_runs(self, runs: list[str], tokenizer: Tokenizer) -> list[bytes]:
         """Ids of words of letters alone as they follow a blank. Many at once are one text, whose ids are cut at the words' edges."""
         texts = [" " + " ".join(runs[i : i + RUNS_AT_ONCE]) for i in range(0, len(runs), RUNS_AT_ONCE)]
-        ids = array("I", chain.from_iterable(x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        ids = array("I", chain.from_iterable(x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
         edges = np.flatnonzero(self.is_edge[np.frombuffer(ids, dtype="<u4")]) if ids else np.zeros(0, dtype=int)
         if len(edges) != len(runs):  # the tokenizer cuts some of these words itself
             return self._ids([(" " if self.keeps_blanks else "") + run for run in runs])
@@ -74,17 +79,20 @@ class TextEncoder:
         cores = pc.if_else(pc.match_substring_regex(cores, r"[\p{L}\p{N}]$"), cores, whole)
         tails = [word[size:] for word, size in zip(words, _values(pc.utf8_length(cores)))]
         if self.ignores_case:
-            is_ascii = pc.equal(pc.binary_length(cores), pc.utf8_length(cores))
-            cores = pc.if_else(is_ascii, pc.ascii_lower(cores), cores)
+            cores = pc.if_else(pc.match_substring_regex(cores, PLAIN), pc.utf8_lower(cores), cores)
         cores = cores.dictionary_encode()
         distinct = _values(cores.dictionary)
         ids = list(map(self.recent.get, distinct))
         of_letters = _values(pc.match_substring_regex(cores.dictionary, r"^\p{L}+$"))
-        runs = [i for i, found in enumerate(ids) if found is None and of_letters[i]]
-        others = [i for i, found in enumerate(ids) if found is None and not of_letters[i]]
+        is_plain = _values(pc.match_substring_regex(cores.dictionary, PLAIN))
+        new: tuple[list[int], ...] = ([], [], [])
+        for i, found in enumerate(ids):
+            if found is None:
+                new[of_letters[i] + (of_letters[i] and is_plain[i])].append(i)
+        others, letters, small = ([distinct[i] for i in some] for some in new)
         before = " " if self.keeps_blanks else ""
-        found = self._letter_runs([distinct[i] for i in runs]) + self._ids([before + distinct[i] for i in others])
-        for i, core_ids in zip(runs + others, found):
+        found = self._ids([before + other for other in others]), self._letter_runs(letters, self.tokenizer), self._letter_runs(small, self.small_letters)
+        for i, core_ids in zip(chain(*new), chain(*found)):
             ids[i] = core_ids
         marks = list(set(tails).difference(self.marks))
         self.marks.update(zip(marks, self._ids(marks)))
@@ -108,6 +116,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array | Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        if not self.keeps_blanks:
+            texts = pc.replace_substring(texts, "\n", " ")
         groups = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
         starts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
         return [ids for start, end in zip(starts, starts[1:]) if end > start for ids in self._encode(texts[start:end])]
