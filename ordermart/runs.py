@@ -238,6 +238,15 @@ def star_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.star_sales_cube(store)
 
 
+def customer_reach_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store customer sketches of the current order items and answer all subtotals from them."""
+    from ordermart.plans import reach
+
+    store = _store(spark)
+    reach.add_to_reach(store, _items(spark, source_dir))
+    return reach.customer_reach_cube(store)
+
+
 def gold_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the archived orders to the stored star; a new store takes over the dimensions of an earlier load first."""
     from ordermart.plans import incremental
