@@ -54,10 +54,10 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for ids in batch.column("ids"):
             ids = np.frombuffer(ids.as_buffer(), dtype="<u4")
-            terms = np.unique(ids)
-            if terms[-1] >= len(found):
-                found = np.pad(found, (0, int(terms[-1]) + 1 - len(found)))
-            found[terms] += 1
+            largest = int(ids.max())
+            if largest >= len(found):
+                found = np.pad(found, (0, largest + 1 - len(found)))
+            found[ids] += 1  # numpy adds 1 however often an id stands in the document
             docs += 1
             tokens += len(ids)
     terms = np.flatnonzero(found)

@@ -45,8 +45,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = self._ids([" a"])[0] != self._ids(["a"])[0]
         self.ignores_case = self._ids(["A"]) == self._ids(["a"])
-        self.small_letters = Tokenizer.from_file(path)
+        self.small_letters = self.tokenizer
         if self.ignores_case:
+            self.small_letters = Tokenizer.from_file(path)
             self.small_letters.normalizer = normalizers.Sequence([])
         # A run of letters has one token that begins with its blank, or one that ends the word.
         edge = (lambda token: token[0] == "Ġ") if self.keeps_blanks else (lambda token: token.endswith("</w>"))
