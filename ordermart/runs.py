@@ -257,6 +257,14 @@ def gold_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.gold_incremental_load(store, feed.read_order_archive(spark, source_dir))
 
 
+def gold_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the archived orders into a star that keeps the customer versions of the feed."""
+    from ordermart.plans import history
+    from ordermart.sources.feed import read_order_archive
+
+    return history.gold_history_load(_store(spark), read_order_archive(spark, source_dir), read_order_feed(spark, source_dir))
+
+
 def gold_load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import warehouse
 

@@ -14,7 +14,7 @@ from ordermart import runs
 from ordermart.plans import analytics, audits, silver, state, star, sql_parts
 from tests.frames import assert_same_rows, rows_of_duck, rows_of_spark
 
-TABLES = ["order_feed", "api_pages", "dim_customer_prev", "dim_product_prev"]
+TABLES = ["order_feed", "order_archive", "api_pages", "dim_customer_prev", "dim_product_prev"]
 
 CASES = {
     "revenue_by_state_category_year": analytics.REVENUE_BY_STATE_CATEGORY_YEAR_SQL,
@@ -37,10 +37,10 @@ CASES = {
 
 def _extra_cases() -> dict[str, str]:
     out = {}
-    from ordermart.plans import api, bronze, gold
+    from ordermart.plans import api, bronze, gold, history
     from ordermart.streaming import jobs as stream_jobs
 
-    for module in (silver, audits, state, star, analytics, api, bronze, gold, stream_jobs):
+    for module in (silver, audits, state, star, analytics, api, bronze, gold, history, stream_jobs):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
