@@ -1,9 +1,9 @@
 """Licence scans: notice phrases and identifier tags found in one pass, licence expressions evaluated.
 
-An Aho-Corasick automaton finds all phrases at once in a text's words. Behind
-an identifier tag stands an expression such as ``(MIT OR GPL-2.0-only WITH
-Classpath-exception-2.0) AND CC-BY-NC-4.0``; a shunting-yard parser evaluates
-it to how far it restricts reuse.
+Aho-Corasick automata find all phrases at once in a text's words, and all
+identifier tags in its characters. Behind a tag stands an expression such as
+``(MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND CC-BY-NC-4.0``; a
+shunting-yard parser evaluates it to how far it restricts reuse.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ordermart.llm.common import read_table
 
 #: The phrases that count as plain licence notices.
 NOTICES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+RESERVED = "proprietary"
 #: Further phrases that name a licence or open its text.
 MORE_NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
@@ -33,10 +34,12 @@ MORE_NOTICES = {
     "cc0": "cc0",
     "cc by": "cc-by",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
     "attribution noncommercial": "cc-by-nc",
-    "all rights reserved": "proprietary",
+    "all rights reserved": RESERVED,
 }
 #: How far a licence restricts reuse: 0.25 permissive, 0.5 weak copyleft, 0.75 strong copyleft, 1 no free reuse.
 RESTRICTION = {
@@ -46,7 +49,8 @@ RESTRICTION = {
     "cc-by-nc": 1.0, "cc-by-nd": 1.0, "proprietary": 1.0,
 }
 UNKNOWN = 1.0
-TAG = b"spdx-license-identifier:"
+#: What stands before a licence expression in source files and package metadata.
+TAGS = ["spdx-license-identifier:", "license-expression:"]
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 _WORD_BYTES = bytes(
@@ -99,33 +103,64 @@ def evaluate(expression: str) -> tuple[float, set[str]]:
         return UNKNOWN, labels
 
 
-@functools.cache
-def _automaton() -> ahocorasick.Automaton:
+def _automaton(patterns: dict[str, tuple]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for phrase, label in (NOTICES | MORE_NOTICES).items():
-        found.add_word(f" {phrase} ", (phrase, label))
+    for pattern, value in patterns.items():
+        found.add_word(pattern, value)
     found.make_automaton()
     return found
 
 
+@functools.cache
+def _automata() -> tuple[ahocorasick.Automaton, ahocorasick.Automaton]:
+    """One for notice phrases among words, and one for tags in a text as it stands."""
+    phrases = {f" {phrase} ": (phrase, label) for phrase, label in (NOTICES | MORE_NOTICES).items()}
+    return _automaton(phrases), _automaton({tag: (tag,) for tag in TAGS})
+
+
+def tagged_expressions(raw: bytes) -> list[str]:
+    """The licence expressions behind the tags of a text: up to the line's end, or that of a comment."""
+    text = raw.decode("latin-1")  # a byte for a character, as the automata need only ASCII patterns
+    found = []
+    for end, _ in _automata()[1].iter(raw.lower().decode("latin-1")):
+        line = re.compile(r"[^\r\n]*").match(text, end + 1)[0]
+        found.append(re.sub(r"(\*/|-->|[#;]).*$", "", line).strip())
+    return found
+
+
+def binding_notices(notices: list[tuple[int, int, str]]) -> set[str]:
+    """Labels of the notices (start, end, label) that bind the reader, in order of their ends.
+
+    A phrase inside a longer one is part of that name only. "All rights
+    reserved" says nothing once a licence follows it.
+    """
+    outer: list[tuple[int, int, str]] = []
+    for start, end, label in sorted(notices, key=lambda notice: (notice[0], -notice[1])):
+        if not outer or end > outer[-1][1]:
+            outer.append((start, end, label))
+    last_grant = max((start for start, _, label in outer if label != RESERVED), default=-1)
+    return {label for start, _, label in outer if label != RESERVED or start > last_grant}
+
+
 def scan(text: str) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of a text."""
-    raw = text.encode()
+    raw = text.encode("utf-8", "surrogatepass")
     words = raw.translate(_WORD_BYTES).split()
-    line = b" ".join([b"", *words, b""]).decode("latin-1")  # a byte for a character, as the automaton needs only ASCII phrases
-    places, base, labels, score = [], set(), set(), 0.0
-    for end, (phrase, label) in _automaton().iter(line):
-        labels.add(label)
-        score = max(score, RESTRICTION[label])
+    line = b" ".join([b"", *words, b""]).decode("latin-1")
+    places, base, notices = [], set(), []
+    for end, (phrase, label) in _automata()[0].iter(line):
+        start = end - len(phrase) - 1
+        notices.append((start, end, label))
         if phrase in NOTICES:
             base.add(label)
-            places.append(end - len(phrase) - 1)
+            places.append(start)
     starts = [line.count(" ", 0, place) for place in ((min(places), max(places)) if places else ())]
-    if "spdx license identifier" in line:
-        for tagged in re.findall(re.escape(TAG) + rb"([^\r\n]*)", raw, re.IGNORECASE):
-            value, named = evaluate(re.sub(r"(\*/|-->|[#;]).*$", "", tagged.decode(errors="replace")).strip())
-            labels |= named
-            score = max(score, value)
+    binding = binding_notices(notices)
+    tagged = [evaluate(expression) for expression in tagged_expressions(raw)]
+    if tagged:
+        binding -= {RESERVED}
+    score = max([RESTRICTION[label] for label in binding] + [value for value, _ in tagged], default=0.0)
+    labels = base.union(binding, *(named for _, named in tagged))
     first, last = starts or (None, None)
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score
 
@@ -148,8 +183,8 @@ def _scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Licence notices of each document: places of the plain notices, licence families, and a restriction score.
 
-    The score is 0 without any notice and otherwise that of the strictest one,
-    as all of them bind the reader. A null or empty text has no words. Each
+    The score is 0 without any notice and otherwise that of the strictest one
+    that binds the reader, see ``binding_notices``. A null or empty text has no words. Each
     input row gives one row, repeated ones too; other columns are not read.
     """
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(

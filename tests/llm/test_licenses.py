@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from ordermart.llm.licenses import NOTICES, evaluate, scan, scan_licences
 
@@ -43,6 +45,36 @@ def test_expressions(expression, value, labels):
     assert evaluate(expression) == (value, labels)
 
 
+@pytest.mark.parametrize(
+    ("text", "labels", "score"),
+    [
+        # Beginnings of well-known licence texts, and notices made up for the test.
+        ("All rights reserved. Redistribution and use in source and binary forms, with or without", "bsd", 0.25),
+        ("under the terms of the GNU Lesser General Public License", "gpl,lgpl", 0.5),
+        ("GNU Lesser General Public License, or the GNU General Public License", "gpl,lgpl", 0.75),
+        ("MIT License. All rights reserved.", "mit,proprietary", 1.0),
+        ("All rights reserved.", "proprietary", 1.0),
+        ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc", 1.0),
+        ("/* SPDX-License-Identifier: MIT */ All rights reserved", "mit", 0.25),
+        ("License-Expression: MIT AND (Apache-2.0 OR GPL-2.0-only)\r\nName: x", "apache,gpl,mit", 0.25),
+        ("# spdx-license-identifier: ISC\n# SPDX-License-Identifier: MPL-2.0", "isc,mpl", 0.5),
+        ("SPDX-License-Identifier", "", 0.0),
+    ],
+)
+def test_the_binding_notice_sets_the_score(text, labels, score):
+    assert scan(text)[5:] == (labels, score)
+
+
+@given(st.lists(st.sampled_from(["MIT", "license", "General", "public", "apache", "é", "-", "\n", "licensed", "cc0"]), max_size=60))
+def test_places_match_a_plain_search_on_any_words(words):
+    assert scan(" ".join(words))[:5] == plain_places(" ".join(words))
+
+
+def test_a_very_long_text():
+    text = "word, " * 300_000 + "MIT License" + " word" * 300_000
+    assert scan(text)[:4] == (600_002, 1, 300_000, 300_000)
+
+
 def test_tags_and_tables(spark):
     rows = [(1, "# SPDX-License-Identifier: GPL-3.0-or-later OR MIT\ncode", 9), (2, None, 9), (2, None, 9)]
     found = {r.doc_id: r for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string, score int")).collect()}
