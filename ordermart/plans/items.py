@@ -34,14 +34,14 @@ def current_item_rows(bronze: DataFrame) -> DataFrame:
     return latest_batch_rows(bronze, "order_id", "batch_id").filter(is_kept_status("order_status"))
 
 
-def current_order_items(bronze: DataFrame) -> DataFrame:
-    """Item columns of the current rows.
-
-    Repeats are told apart by all columns, but only the item columns travel: a
-    digest stands for the others, so no review text is shuffled.
-    """
-    others = [(c, t) for c, t in bronze.dtypes if c not in (*ITEM_COLUMNS, "batch_id")]
+def narrowed(bronze: DataFrame, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns, and a digest that stands for all others, so that no review text travels to tell rows apart."""
+    others = [(c, t) for c, t in bronze.dtypes if c not in kept]
     # Adding 0.0 turns -0.0 into the 0.0 that it equals.
     values = [(F.col(c) + F.lit(0.0) if t == "double" else F.col(c)).cast("string").alias(c) for c, t in others]
-    narrow = bronze.select(*ITEM_COLUMNS, "batch_id", F.sha2(F.to_json(F.struct(*values)), 256).alias("others"))
-    return current_item_rows(narrow).select(*ITEM_COLUMNS)
+    return bronze.select(*kept, F.sha2(F.to_json(F.struct(*values)), 256).alias("others"))
+
+
+def current_order_items(bronze: DataFrame) -> DataFrame:
+    """Item columns of the current rows; repeats are told apart by all columns."""
+    return current_item_rows(narrowed(bronze, [*ITEM_COLUMNS, "batch_id"])).select(*ITEM_COLUMNS)

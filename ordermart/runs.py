@@ -265,6 +265,22 @@ def gold_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.gold_history_load(_store(spark), read_order_archive(spark, source_dir), read_order_feed(spark, source_dir))
 
 
+def all_sources_gold_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the orders of the feed, the archive and the API into one star."""
+    from ordermart.plans import all_sources
+    from ordermart.sources.feed import read_order_archive
+
+    archive, responses = read_order_archive(spark, source_dir), _pages(spark, source_dir)
+    return all_sources.all_sources_gold_load(_store(spark), read_order_feed(spark, source_dir), archive, responses)
+
+
+def anonymised_order_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write current orders without ids and exact places, for analysts outside the company."""
+    from ordermart.plans import export
+
+    return export.anonymised_order_export(_store(spark), _bronze(spark, source_dir))
+
+
 def gold_load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import warehouse
 
