@@ -281,6 +281,13 @@ def anonymised_order_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return export.anonymised_order_export(_store(spark), _bronze(spark, source_dir))
 
 
+def monthly_sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the monthly sales current and log what each load of the feed changed."""
+    from ordermart.plans import restatements
+
+    return restatements.monthly_sales_restatements(_store(spark), read_order_feed(spark, source_dir))
+
+
 def gold_load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import warehouse
 

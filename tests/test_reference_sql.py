@@ -37,10 +37,10 @@ CASES = {
 
 def _extra_cases() -> dict[str, str]:
     out = {}
-    from ordermart.plans import api, bronze, gold, history
+    from ordermart.plans import api, bronze, gold, history, restatements
     from ordermart.streaming import jobs as stream_jobs
 
-    for module in (silver, audits, state, star, analytics, api, bronze, gold, history, stream_jobs):
+    for module in (silver, audits, state, star, analytics, api, bronze, gold, history, restatements, stream_jobs):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
