@@ -25,22 +25,27 @@ from ordermart.llm.tokens import tokenizer_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop texts that are short, repetitive or unlike any language of the corpus; null and empty ones go, too."""
     return keep_clean(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep one document of each group that shares three quarters of its five-word shingles."""
     return drop_near_duplicates(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Replace personal data and secrets by their kinds; no document is dropped."""
     return mask_personal_data(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Take documents until each source has its share of the words, some of them twice."""
     return mix_documents(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Cut documents into pieces and pack these into windows of at most 4096 tokens."""
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
