@@ -4,10 +4,9 @@
   standard deviation, a few kilobytes of state per group, merged map-side;
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``)
   with accuracy 10,000, a rank error of at most n / 10,000;
-* heavy hitters are exact counts per product: the grouped count is partially
-  aggregated on each partition, so the shuffle carries one row per product
-  per partition. The total is a single number, read first from the pruned
-  ``product_id`` column.
+* heavy hitters come from Spark's frequent-items sketch (``approx_top_k``),
+  merged across partitions. With 10,000 items tracked, a count is too high by at
+  most 0.03% of all rows, and no product above the share is missed.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from ordermart.plans.analytics import seconds_between
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_customers_by_state(items: DataFrame) -> DataFrame:
@@ -58,8 +58,10 @@ def approx_delivery_days_quantiles(items: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitter_products(feed: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products carrying at least ``share`` of all item rows, with their row counts."""
-    rows = feed.filter(F.col("product_id").isNotNull())
-    n = rows.agg(F.count(F.lit(1))).first()[0]
-    counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    return counts.filter(F.col("approx_rows") >= F.lit(n * share))
+    """Products carrying at least ``share`` of all item rows, with their row counts, in one pass over one column."""
+    most = int(1.1 / share) + 1  # no more products can have that share, the sketch's error included
+    found = feed.filter(F.col("product_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(product_id, {most}, {TRACKED_ITEMS})").alias("top")
+    )
+    top = found.select("n", F.inline("top").alias("product_id", "approx_rows"))
+    return top.filter(F.col("approx_rows") >= F.col("n") * share).select("product_id", "approx_rows")

@@ -250,3 +250,16 @@ def test_demand_forecast_starts_after_the_data_and_keeps_old_categories(spark):
     weeks = [dt.date(2018, 8, 20) + dt.timedelta(weeks=i) for i in range(4)]
     assert sorted((r.product_category_name, r.week_start) for r in found) == [(c, w) for c in ("arte", "casa") for w in weeks]
     assert all(abs(r.forecast_orders - 1) < 1e-6 for r in found if r.product_category_name == "casa")
+
+
+def test_heavy_hitters_among_more_products_than_are_tracked(spark):
+    """Made-up rows: 60,000 products once each, and three around the share of one percent."""
+    from ordermart.plans.approximate import approx_heavy_hitter_products
+
+    often = spark.sql("select explode(array_repeat(name, times)) product_id from values ('a', 9000), ('b', 800), ('c', 500), (null, 5000) as t(name, times)")
+    feed = spark.range(60_000).selectExpr("concat('p', id) product_id").unionAll(often).repartition(7)
+    got = {r.product_id: r.approx_rows for r in approx_heavy_hitter_products(feed).collect()}
+    assert got.keys() == {"a", "b"}
+    assert 0 <= got["a"] - 9000 <= 70
+    assert 0 <= got["b"] - 800 <= 70
+    assert approx_heavy_hitter_products(feed.limit(0)).count() == 0
