@@ -12,6 +12,7 @@ from tests.rowkit import feed_df, feed_row
 # What each job makes of the three rows below, of which one comes twice and one lands late.
 EXPECTED = {
     runs.stream_bronze_ingest: ["o1", "o1", "o2"],
+    runs.stream_hourly_orders_watermark: [dt.datetime(2018, 1, 10, 10)],
 }
 
 
