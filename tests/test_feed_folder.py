@@ -15,6 +15,7 @@ EXPECTED = {
     runs.stream_hourly_orders_watermark: [dt.datetime(2018, 1, 10, 10)],
     runs.stream_late_record_quarantine: ["o2"],
     runs.stream_revenue_by_state_running: ["RJ", "SP"],
+    runs.stream_order_state_upsert: ["o1", "o2"],
 }
 
 
