@@ -16,6 +16,7 @@ EXPECTED = {
     runs.stream_late_record_quarantine: ["o2"],
     runs.stream_revenue_by_state_running: ["RJ", "SP"],
     runs.stream_order_state_upsert: ["o1", "o2"],
+    runs.stream_dedup_records: ["o1", "o2"],
 }
 
 
