@@ -8,7 +8,7 @@ import io
 import pytest
 
 from ordermart import runs
-from ordermart.plans import bronze, silver
+from ordermart.plans import bronze, learning, silver
 from ordermart.sources import read_order_feed
 
 
@@ -62,3 +62,11 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, sf_small):
     for query in ("top_customers_by_spend", "top_products_by_revenue_per_category"):
         text = plan_text(getattr(runs, query)(spark, sf_small))
         assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("job", ["review_score_regression"])
+def test_feature_dictionaries_come_from_stored_examples(spark, sf_small, monkeypatch, job):
+    numbered, plans = learning.global_row_number, []
+    monkeypatch.setattr(learning, "global_row_number", lambda df, *a, **k: plans.append(plan_text(df)) or numbered(df, *a, **k))
+    getattr(runs, job)(spark, sf_small)
+    assert len(plans) == 2 and not any("FileScan" in plan for plan in plans)
