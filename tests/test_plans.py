@@ -64,7 +64,7 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, sf_small):
         assert "WindowGroupLimit" in text and "Partial" in text
 
 
-@pytest.mark.parametrize("job", ["review_score_regression"])
+@pytest.mark.parametrize("job", ["review_score_regression", "late_delivery_classifier"])
 def test_feature_dictionaries_come_from_stored_examples(spark, sf_small, monkeypatch, job):
     numbered, plans = learning.global_row_number, []
     monkeypatch.setattr(learning, "global_row_number", lambda df, *a, **k: plans.append(plan_text(df)) or numbered(df, *a, **k))
