@@ -23,6 +23,7 @@ from ordermart.operators.rows import latest_batch_rows
 from ordermart.operators.sequences import next_run_value, run_starts
 from ordermart.plans.bronze import bronze_orders
 from ordermart.plans.common import load_time, month_label
+from ordermart.plans.items import narrowed
 from ordermart.plans.sql_parts import sql_money_sum, with_base
 from ordermart.sources.store import TableStore
 
@@ -64,6 +65,7 @@ def order_latest_state_merge(bronze: DataFrame) -> DataFrame:
     return order_state_summary(bronze).select(*STATE_COLUMNS)
 
 
+STATE_SOURCE_COLUMNS = ["order_id", "batch_id", "order_status", "price", "freight_value", "order_delivered_customer_date"]
 STATE_ROWS_TABLE = ("gold", "order_state_rows")
 STATE_VERSIONS_TABLE = ("gold", "order_state_versions")
 STATE_TABLE = ("gold", "order_state")
@@ -72,17 +74,19 @@ STATE_TABLE = ("gold", "order_state")
 def merge_order_state(store: TableStore, incoming_bronze: DataFrame, note: str | None = None) -> DataFrame:
     """Merge bronze rows into the order state; re-applying a batch changes nothing.
 
-    The store keeps the distinct bronze rows of each order's latest batch and
-    the distinct (order, batch) pairs seen; the state is recomputed from
-    them. Union plus distinct makes the merge idempotent and independent of
+    The store keeps the distinct bronze rows of each order's latest batch, with
+    a digest for the columns that the state doesn't use, and the distinct
+    (order, batch) pairs seen; the state is recomputed from them. Union plus distinct makes the merge idempotent and independent of
     arrival order. All three tables are dealt to buckets by order, and only the
     buckets of incoming orders are read, computed and written, in one commit.
     """
-    incoming = incoming_bronze.filter(F.col("order_id").isNotNull())
+    incoming = narrowed(incoming_bronze.filter(F.col("order_id").isNotNull()), STATE_SOURCE_COLUMNS)
     held, seen, state = (store.buckets(*table, ["order_id"], incoming) for table in (STATE_ROWS_TABLE, STATE_VERSIONS_TABLE, STATE_TABLE))
     pairs = incoming.select("order_id", "batch_id")
     if held.rows is not None:
-        incoming = held.rows.unionByName(incoming.select(*held.rows.columns))
+        # Stores of earlier releases hold whole bronze rows.
+        rows = held.rows if "others" in held.rows.columns else narrowed(held.rows, STATE_SOURCE_COLUMNS)
+        incoming = rows.unionByName(incoming)
         pairs = seen.rows.unionByName(pairs)
     latest = materialize(latest_batch_rows(incoming, "order_id", "batch_id"))
     pairs = pairs.distinct()

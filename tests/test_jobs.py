@@ -286,3 +286,12 @@ def test_create_layers_is_idempotent(spark, scratch):
     assert len(created) == 9
     assert store.read("gold", "fato_pedidos").schema == gold.FACT_SCHEMA
     assert jobs.create_layers(store) == []
+
+
+def test_order_state_keeps_no_review_texts_and_takes_over_whole_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = bronze_orders(feed_df(spark, [feed_row(), feed_row(product_id="p2"), feed_row(order_id="o2")]))
+    first = sorted(state.merge_order_state(store, rows).collect())
+    assert "review_comment_message" not in store.read(*state.STATE_ROWS_TABLE).columns
+    store.overwrite(rows, *state.STATE_ROWS_TABLE)  # as earlier releases stored them
+    assert sorted(state.merge_order_state(store, rows).collect()) == first
