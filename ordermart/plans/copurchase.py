@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.graph import connected_components, pagerank
+from ordermart.operators.lineage import materialize
 
 
 def _order_products(items: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def _order_products(items: DataFrame) -> DataFrame:
 
 
 def product_co_purchase_components(items: DataFrame) -> DataFrame:
-    op = _order_products(items)
+    op = materialize(_order_products(items))
     anchor = op.groupBy("order_id").agg(F.min("product_id").alias("anchor"))
     edges = op.join(anchor, "order_id").select(F.col("product_id").alias("src"), F.col("anchor").alias("dst")).filter(
         F.col("src") != F.col("dst")

@@ -24,6 +24,11 @@ def _items(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.current_order_items(_bronze(spark, source_dir))
 
 
+def _item_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and products of the current items, for jobs that need no other column and no repeats."""
+    return items.current_item_rows(_bronze(spark, source_dir).select("order_id", "product_id", "order_status", "batch_id"))
+
+
 def _written(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
     """Overwrite a table of the store and read it back."""
     store = _store(spark)
@@ -530,7 +535,7 @@ def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFr
 def product_co_purchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import copurchase
 
-    return copurchase.product_co_purchase_components(_items(spark, source_dir))
+    return copurchase.product_co_purchase_components(_item_products(spark, source_dir))
 
 
 def product_co_purchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:

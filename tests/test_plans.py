@@ -8,7 +8,7 @@ import io
 import pytest
 
 from ordermart import runs
-from ordermart.plans import bronze, learning, silver
+from ordermart.plans import bronze, copurchase, learning, silver
 from ordermart.sources import read_order_feed
 
 
@@ -70,3 +70,11 @@ def test_feature_dictionaries_come_from_stored_examples(spark, sf_small, monkeyp
     monkeypatch.setattr(learning, "global_row_number", lambda df, *a, **k: plans.append(plan_text(df)) or numbered(df, *a, **k))
     getattr(runs, job)(spark, sf_small)
     assert len(plans) == 2 and not any("FileScan" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job", ["product_co_purchase_components"])
+def test_co_purchase_jobs_read_only_orders_and_products(spark, sf_small, monkeypatch, job):
+    given = []
+    monkeypatch.setattr(copurchase, job, given.append)
+    getattr(runs, job)(spark, sf_small)
+    assert "customer_id" not in plan_text(given[0])
