@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.keys import global_row_number
 from ordermart.operators.lineage import materialize
 
 
@@ -80,13 +81,17 @@ def pagerank(
     ``edges`` has ``src`` and ``dst``, each undirected edge once or more
     (duplicates are dropped). Returns ``id``, ``degree``, ``rank`` with ranks
     summing to 1. Iterates until the largest change of a rank between checks
-    is below ``tol`` times the smallest possible rank.
+    is below ``tol`` times the smallest possible rank. Meanwhile numbers stand
+    for the ids, as every iteration shuffles them.
     """
-    e = materialize(_undirected(edges))
+    distinct = materialize(_undirected(edges))
+    ids = materialize(global_row_number(distinct.select("u").distinct(), ["u"], name="n"))
+    e = distinct.join(ids, "u").select(F.col("n").alias("from"), F.col("v").alias("u")).join(ids, "u")
+    e = materialize(e.select(F.col("from").alias("u"), F.col("n").alias("v")))
     deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
     n = deg.count()
     if n == 0:
-        return deg.select(F.col("u").alias("id"), "degree", F.lit(0.0).alias("rank"))
+        return distinct.select(F.col("u").alias("id"), F.lit(0).cast("bigint").alias("degree"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     weighted = materialize(e.join(deg, "u").select("u", "v", (F.lit(1.0) / F.col("degree")).alias("w")))
     # Start from the degree distribution, the fixed point of the walk without teleport.
@@ -107,4 +112,5 @@ def pagerank(
             r = nxt
     else:
         raise RuntimeError("PageRank did not converge")
-    return r.join(deg.withColumnRenamed("u", "id"), "id").select("id", "degree", "rank")
+    ranks = r.join(deg.withColumnRenamed("u", "id"), "id").withColumnRenamed("id", "n")
+    return ranks.join(ids, "n").select(F.col("u").alias("id"), "degree", "rank")

@@ -541,7 +541,7 @@ def product_co_purchase_components(spark: SparkSession, source_dir: str) -> Data
 def product_co_purchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     from ordermart.plans import copurchase
 
-    return copurchase.product_co_purchase_rank(_items(spark, source_dir))
+    return copurchase.product_co_purchase_rank(_item_products(spark, source_dir))
 
 
 # Learning ---------------------------------------------------------------------

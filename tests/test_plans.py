@@ -72,7 +72,7 @@ def test_feature_dictionaries_come_from_stored_examples(spark, sf_small, monkeyp
     assert len(plans) == 2 and not any("FileScan" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("job", ["product_co_purchase_components"])
+@pytest.mark.parametrize("job", ["product_co_purchase_components", "product_co_purchase_rank"])
 def test_co_purchase_jobs_read_only_orders_and_products(spark, sf_small, monkeypatch, job):
     given = []
     monkeypatch.setattr(copurchase, job, given.append)
