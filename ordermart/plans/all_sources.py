@@ -42,18 +42,19 @@ def source_rows(feed: DataFrame, archive: DataFrame, responses: DataFrame) -> Da
         narrowed(bronze_orders(rows).select(*FEED_COLUMNS), USED)
         for rows in (archive, records.filter(~F.col("corrupt")), records.filter("corrupt"))
     )
+    # Current rows are distinct already, and stay so without the batch, as an order has them from one batch only.
     parts = [
         ("feed", current.drop("batch_id"), None),
-        ("archive", archived.filter(is_kept_status("order_status")), None),
-        ("api", sent.filter(is_kept_status("order_status")), None),
-        ("api", corrupt, "corrupt"),
+        ("archive", archived.filter(is_kept_status("order_status")).distinct(), None),
+        ("api", sent.filter(is_kept_status("order_status")).distinct(), None),
+        ("api", corrupt.distinct(), "corrupt"),
     ]
     rows = None
     for source, part, reason in parts:
         part = part.select(F.lit(source).alias("source"), F.lit(reason).cast("string").alias("reason"), *part.columns)
         rows = part if rows is None else rows.unionByName(part)
     missing = F.coalesce("reason", *[F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in IDS])
-    return rows.distinct().drop("others").withColumn("reason", missing)
+    return rows.drop("others").withColumn("reason", missing)
 
 
 def latest_value(column: str) -> Column:

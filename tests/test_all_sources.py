@@ -10,9 +10,10 @@ from ordermart import runs
 from ordermart.plans import all_sources
 from ordermart.plans.bronze import bronze_orders
 from ordermart.plans.items import current_order_items
-from ordermart.sources import read_order_feed
+from ordermart.sources import feed, read_order_feed
 from ordermart.sources.store import TableStore
 from tests.rowkit import envelope, feed_df, feed_row, pages_df, record
+from tests.test_plans import plan_text
 
 
 def test_conflicts_are_settled_by_the_latest_purchase(spark, scratch):
@@ -51,3 +52,9 @@ def test_all_items_of_the_feed_arrive(spark, sf_small):
     assert items.keys() == {"feed", "archive", "api"}
     assert got.groupBy("customer_id").agg(F.count_distinct("customer_state").alias("n")).filter("n > 1").isEmpty()
     assert got.count() == got.select("source", *all_sources.IDS).distinct().count()
+
+
+def test_current_rows_of_the_feed_are_made_distinct_once(spark, sf_small):
+    tables = [read(spark, sf_small) for read in (feed.read_order_feed, feed.read_order_archive, feed.read_api_pages)]
+    # A plan is printed from its end: once the sources are put together, nothing is grouped any more.
+    assert "Aggregate" not in plan_text(all_sources.source_rows(*tables)).split("Union")[0]
