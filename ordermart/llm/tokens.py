@@ -1,4 +1,4 @@
-"""Token ids of whole texts by a public tokenizer file, with the ids of frequent words kept in the worker."""
+"""Token ids of whole texts by a public tokenizer file, with each distinct word of a batch encoded once."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import functools
 import os
 from array import array
 from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,10 @@ MARKS = ".,;:!?*#$%&|"
 PLAIN = r"^[\x00-\x7FÀ-ÖØ-öø-ÿ]*$"
 """Texts whose only change by a tokenizer that ignores case is that letters become small."""
 BYTES_AT_ONCE = 4 << 20
+"""Text whose ids are put together at once. That bounds memory and changes only the speed."""
 RUNS_AT_ONCE = 200
-CACHED_WORDS = 150_000
-"""After so many new words, those not used since the last such time are forgotten. That bounds memory and changes only the speed."""
+TEXTS_AT_ONCE = 256
+"""So many texts are with the tokenizer at once, as what it returns takes many times the memory of the ids."""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,13 +27,41 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _values(column: pa.Array) -> list:
-    """The values of a column without nulls; much faster than one by one."""
-    return column.to_numpy(zero_copy_only=False).tolist()
+Ids = tuple[np.ndarray, np.ndarray]
+"""The ids of several strings in a row, and how many each string has."""
+
+
+def _joined(parts: list[Ids]) -> Ids:
+    ids, sizes = zip(*parts)
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _picked(ids: Ids, codes: np.ndarray) -> Ids:
+    """The ids of the strings that the codes stand for, in their order."""
+    found, sizes = ids
+    starts, taken = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+    ends = np.cumsum(taken)
+    return found[np.repeat(starts - (ends - taken), taken) + np.arange(ends[-1] if len(ends) else 0)], taken
+
+
+def _cut(ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    ends = np.cumsum(sizes).tolist()
+    return [ids[start:end].tobytes() for start, end in zip([0, *ends], ends)]
+
+
+def _endings(words: pa.Array, cores: pa.Array) -> pa.Array:
+    """What follows each word's core, which is the word's beginning."""
+    start = words.offset
+    ends = np.frombuffer(words.buffers()[1], dtype=np.int32)[start + 1 : start + len(words) + 1]
+    sizes = (pc.binary_length(words).to_numpy() - pc.binary_length(cores).to_numpy()).astype(np.int32)
+    bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)
+    data = data[np.repeat(ends - sizes - bounds[:-1], sizes) + np.arange(bounds[-1])]
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(bounds), pa.py_buffer(data))
 
 
 class TextEncoder:
-    """Encodes texts exactly as the tokenizer does, but each distinct word only once.
+    """Encodes texts exactly as the tokenizer does, but each distinct word of a batch only once.
 
     The tokenizers meant here never join characters across a blank: they
     either drop blanks, or put a blank before a word into that word's first
@@ -43,8 +71,8 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.keeps_blanks = self._ids([" a"])[0] != self._ids(["a"])[0]
-        self.ignores_case = self._ids(["A"]) == self._ids(["a"])
+        self.keeps_blanks = self._whole(" a")[0] != self._whole("a")[0]
+        self.ignores_case = self._whole("A") == self._whole("a")
         self.small_letters = self.tokenizer
         if self.ignores_case:
             self.small_letters = Tokenizer.from_file(path)
@@ -54,98 +82,99 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.is_edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.is_edge[[i for token, i in vocabulary.items() if edge(token)]] = True
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _letter_runs(self, runs: list[str], tokenizer: Tokenizer) -> list[bytes]:
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> Ids:
+        ids, sizes = array("I"), array("q")
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            for found in (tokenizer or self.tokenizer).encode_batch_fast(texts[start : start + TEXTS_AT_ONCE], add_special_tokens=False):
+                own = array("I", found.ids)
+                ids += own
+                sizes.append(len(own))
+        return np.array(ids, dtype="<u4"), np.array(sizes, dtype=np.int64)
+
+    def _after_blank(self, words: pa.Array) -> Ids:
+        before = " " if self.keeps_blanks else ""
+        return self._ids([before + word for word in words.to_pylist()])
+
+    def _letter_runs(self, runs: pa.Array, tokenizer: Tokenizer) -> Ids:
         """Ids of words of letters alone as they follow a blank. Many at once are one text, whose ids are cut at the words' edges."""
-        texts = [" " + " ".join(runs[i : i + RUNS_AT_ONCE]) for i in range(0, len(runs), RUNS_AT_ONCE)]
-        ids = array("I", chain.from_iterable(x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-        edges = np.flatnonzero(self.is_edge[np.frombuffer(ids, dtype="<u4")]) if ids else np.zeros(0, dtype=int)
+        bounds = pa.array([*range(0, len(runs), RUNS_AT_ONCE), len(runs)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, runs), " ") if len(runs) else runs
+        ids, _ = self._ids([" " + text for text in texts.to_pylist()], tokenizer)
+        edges = np.flatnonzero(self.is_edge[ids])
         if len(edges) != len(runs):  # the tokenizer cuts some of these words itself
-            return self._ids([(" " if self.keeps_blanks else "") + run for run in runs])
-        ends = (np.append(edges[1:], len(ids)) if self.keeps_blanks else edges + 1) * 4
-        ends, whole = ends[: len(runs)].tolist(), ids.tobytes()
-        return [whole[start:end] for start, end in zip([0, *ends], ends)]
-
-    def _new_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that no cache has. Tokens never join a letter or digit to the marks after it, so
-        words that differ only in these, or in case where the tokenizer ignores it, are encoded once."""
-        whole = pa.array(words, pa.string())
-        cores = pc.utf8_rtrim(whole, MARKS)
-        cores = pc.if_else(pc.match_substring_regex(cores, r"[\p{L}\p{N}]$"), cores, whole)
-        tails = [word[size:] for word, size in zip(words, _values(pc.utf8_length(cores)))]
+            return self._after_blank(runs)
+        bounds = np.append(edges, len(ids)) if self.keeps_blanks else np.append(0, edges + 1)
+        return ids, np.diff(bounds)
+
+    def _word_ids(self, words: pa.Array) -> Ids:
+        """Ids of distinct words as they follow a blank. Where that isn't defined, there are none.
+
+        Tokens never join a letter or digit to the marks after it, so words that differ only in
+        these, or in case where the tokenizer ignores it, are encoded once.
+        """
+        cores = pc.utf8_rtrim(words, MARKS)
+        cores = pc.if_else(pc.match_substring_regex(cores, r"[\p{L}\p{N}]$"), cores, words)
+        endings = _endings(words, cores).dictionary_encode()
         if self.ignores_case:
             cores = pc.if_else(pc.match_substring_regex(cores, PLAIN), pc.utf8_lower(cores), cores)
         cores = cores.dictionary_encode()
-        distinct = _values(cores.dictionary)
-        ids = list(map(self.recent.get, distinct))
-        of_letters = _values(pc.match_substring_regex(cores.dictionary, r"^\p{L}+$"))
-        is_plain = _values(pc.match_substring_regex(cores.dictionary, PLAIN))
-        new: tuple[list[int], ...] = ([], [], [])
-        for i, found in enumerate(ids):
-            if found is None:
-                new[of_letters[i] + (of_letters[i] and is_plain[i])].append(i)
-        others, letters, small = ([distinct[i] for i in some] for some in new)
-        before = " " if self.keeps_blanks else ""
-        found = self._ids([before + other for other in others]), self._letter_runs(letters, self.tokenizer), self._letter_runs(small, self.small_letters)
-        for i, core_ids in zip(chain(*new), chain(*found)):
-            ids[i] = core_ids
-        marks = list(set(tails).difference(self.marks))
-        self.marks.update(zip(marks, self._ids(marks)))
-        return [ids[core] + self.marks[tail] for core, tail in zip(_values(cores.indices), tails)]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words as they follow a blank. Where that isn't defined, there are none."""
-        if len(self.recent) > CACHED_WORDS:
-            self.older, self.recent = self.recent, {}
-            self.marks.clear()
-        missing = [word for word in words if word not in self.recent]
-        known = {word: self.older[word] for word in missing if word in self.older}
-        self.recent.update(known)
-        new = [word for word in missing if word not in known]
+        distinct = cores.dictionary
+        of_letters = pc.match_substring_regex(distinct, r"^\p{L}+$").to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(distinct, PLAIN).to_numpy(zero_copy_only=False)
+        kinds = [np.flatnonzero(kind) for kind in (~of_letters, of_letters & ~is_plain, of_letters & is_plain)]
+        others, letters, small = (distinct.take(pa.array(kind)) for kind in kinds)
+        found = [self._after_blank(others), self._letter_runs(letters, self.tokenizer), self._letter_runs(small, self.small_letters)]
+        place = np.empty(len(distinct), dtype=np.int64)
+        place[np.concatenate(kinds)] = np.arange(len(distinct))
+        # Each word is its core and then its ending.
+        parts = np.stack([place[cores.indices.to_numpy()], len(distinct) + endings.indices.to_numpy()], axis=1)
+        ids, sizes = _picked(_joined([*found, self._ids(endings.dictionary.to_pylist())]), parts.ravel())
+        sizes = sizes.reshape(-1, 2).sum(axis=1)
         if self.keeps_blanks:
-            self.recent.update((word, b"") for word in new if not word or word[0].isspace())
-            new = [word for word in new if word not in self.recent]
-        self.recent.update(zip(new, self._new_words(new)))
-        return list(map(self.recent.__getitem__, words))
+            firsts = pc.utf8_slice_codeunits(words, 0, 1).dictionary_encode()
+            is_blank = np.array([not first or first.isspace() for first in firsts.dictionary.to_pylist()], dtype=bool)
+            undefined = is_blank[firsts.indices.to_numpy()]
+            ids, sizes = ids[np.repeat(~undefined, sizes)], np.where(undefined, 0, sizes)
+        return ids, sizes
 
     def encode(self, texts: pa.Array | Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
-        if not self.keeps_blanks:
-            texts = pc.replace_substring(texts, "\n", " ")
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "").cast(pa.string())
+        if not len(texts):
+            return []
+        plain = texts if self.keeps_blanks else pc.replace_substring(texts, "\n", " ")
+        split = pc.split_pattern(plain, " ")
+        counts = pc.list_value_length(split).to_numpy()
+        words = split.flatten().dictionary_encode()
+        del split, plain
+        ids, codes = self._word_ids(words.dictionary), words.indices.to_numpy()
         groups = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
         starts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
-        return [ids for start, end in zip(starts, starts[1:]) if end > start for ids in self._encode(texts[start:end])]
+        ends = np.append(0, np.cumsum(counts))
+        out: list[bytes] = []
+        for start, end in zip(starts, starts[1:]):
+            out += self._put_together(texts[start:end], counts[start:end], codes[ends[start] : ends[end]], words.dictionary, ids)
+        return out
 
-    def _encode(self, texts: pa.Array) -> list[bytes]:
-        split = pc.split_pattern(texts, " ")
-        sizes = pc.list_value_length(split).to_numpy()
-        firsts = np.cumsum(sizes) - sizes
-        words = split.flatten().dictionary_encode()
-        distinct, codes = _values(words.dictionary), words.indices.to_numpy()
-        ids = self._word_ids(distinct)
-        heads, whole = [b""] * len(texts), np.zeros(len(texts), dtype=bool)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        taken = lengths[codes]
+    def _put_together(self, texts: pa.Array, counts: np.ndarray, codes: np.ndarray, words: pa.Array, ids: Ids) -> list[bytes]:
+        """Ids of texts whose words the codes stand for, ``counts`` of them in each text."""
+        firsts = np.cumsum(counts) - counts
+        heads, whole = [b""] * len(texts), []
         if self.keeps_blanks:  # a text's first word follows no blank
-            heads = self._ids([distinct[code] for code in codes[firsts].tolist()])
-            undefined = taken == 0
+            undefined = ids[1][codes] == 0
             undefined[firsts] = False
-            whole = np.logical_or.reduceat(undefined, firsts)
-            taken[firsts] = 0
-        ends = np.cumsum(taken)
-        places = np.repeat((np.cumsum(lengths) - lengths)[codes] - (ends - taken), taken) + np.arange(ends[-1])
-        found = np.frombuffer(b"".join(ids), dtype="<u4")[places]
-        ends = ends[firsts + sizes - 1].tolist()
-        out = [head + found[start:end].tobytes() for head, start, end in zip(heads, [0, *ends], ends)]
-        for i in np.flatnonzero(whole).tolist():
-            out[i] = self._ids([texts[i].as_py()])[0]
+            whole = np.flatnonzero(np.logical_or.reduceat(undefined, firsts)).tolist()
+            heads = _cut(*self._ids(words.take(pa.array(codes[firsts])).to_pylist()))
+            ids, codes = (ids[0], np.append(ids[1], 0)), codes.copy()
+            codes[firsts] = len(words)
+        found, sizes = _picked(ids, codes)
+        out = [head + rest for head, rest in zip(heads, _cut(found, np.add.reduceat(sizes, firsts)))]
+        for i in whole:
+            out[i] = _cut(*self._ids([texts[i].as_py()]))[0]
         return out
 
 

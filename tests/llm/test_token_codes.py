@@ -22,6 +22,27 @@ def test_words_encode_as_whole_texts(name):
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(ODD_TEXTS)] == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_keeps_no_words(name):
+    encoder = TextEncoder(tokenizer_path(name))
+
+    def held():
+        return {key: len(value) for key, value in vars(encoder).items() if hasattr(value, "__len__")}
+
+    before = held()
+    encoder.encode([" ".join(f"word{i}" for i in range(500))])
+    assert held() == before
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encode_alike_alone_and_together(name, monkeypatch):
+    monkeypatch.setattr("ordermart.llm.tokens.BYTES_AT_ONCE", 8)
+    monkeypatch.setattr("ordermart.llm.tokens.TEXTS_AT_ONCE", 3)
+    encoder = TextEncoder(tokenizer_path(name))
+    texts = ["Été, été. ÉTÉ", "a1, A1! b", "naïve ǅ 中文 words", *ODD_TEXTS[:-1]]
+    assert encoder.encode(texts) == [encoder.encode([text])[0] for text in texts]
+
+
 @pytest.mark.parametrize("top", [1, 200, 70_000, 2**32 - 1])
 def test_codes_give_back_every_integer(top):
     ids = np.random.default_rng(top).integers(0, top, 9000, dtype=np.uint64).astype("<u4")
