@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BLANK = "\\x20\\x09-\\x0D"
 """White space between words, as the inside of a regular expression's class."""
@@ -34,6 +35,14 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def computed(column: Column | str) -> Column:
+    """A column's value as a generated row, one for each row.
+
+    Spark moves no later filter or expression in front of a generator, so costly steps are not repeated there.
+    """
+    return F.explode(F.array(column))
+
+
 _rng = np.random.default_rng(20240917)
 _BYTE_CODES = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLANK_BYTE = np.zeros(256, dtype=bool)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordermart.llm.common import read_table, store
 from ordermart.llm.tokens import text_encoder, tokenizer_path
@@ -38,33 +39,43 @@ FREQUENT = 0.125
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def _encoded(path: str, end_id: int) -> Callable:
+def id_type(path: str, end_id: int) -> str:
+    """The smallest of numpy's little-endian types that holds all ids of a tokenizer; stored and shuffled documents take half the space in two bytes."""
+    largest = max(Tokenizer.from_file(path).get_vocab(with_added_tokens=True).values(), default=0)
+    return "<u2" if max(largest, end_id) < 1 << 16 else "<u4"
+
+
+def _encoded(path: str, end_id: int, kind: str) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            ids = [x + end for x in text_encoder(path).encode(batch.column("text"))]
+            ids = [np.frombuffer(x + end, dtype="<u4").astype(kind).tobytes() for x in text_encoder(path).encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return encode
 
 
-def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_documents(kind: str) -> Callable:
     """Partial document frequencies of all token ids in a partition, and under -1 and -2 its numbers of documents and tokens."""
-    found, docs, tokens = np.zeros(0, dtype=np.int64), 0, 0
-    for batch in batches:
-        for ids in batch.column("ids"):
-            ids = np.frombuffer(ids.as_buffer(), dtype="<u4")
-            largest = int(ids.max())
-            if largest >= len(found):
-                found = np.pad(found, (0, largest + 1 - len(found)))
-            found[ids] += 1  # numpy adds 1 however often an id stands in the document
-            docs += 1
-            tokens += len(ids)
-    terms = np.flatnonzero(found)
-    yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *terms]), pa.array([tokens, docs, *found[terms]])], names=["term", "docs"])
-
-
-def _places(weight: np.ndarray, mean: float) -> Callable:
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, docs, tokens = np.zeros(0, dtype=np.int64), 0, 0
+        for batch in batches:
+            for ids in batch.column("ids"):
+                ids = np.frombuffer(ids.as_buffer(), dtype=kind)
+                largest = int(ids.max())
+                if largest >= len(found):
+                    found = np.pad(found, (0, largest + 1 - len(found)))
+                found[ids] += 1  # numpy adds 1 however often an id stands in the document
+                docs += 1
+                tokens += len(ids)
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *terms]), pa.array([tokens, docs, *found[terms]])], names=["term", "docs"])
+
+    return count
+
+
+def _places(weight: np.ndarray, mean: float, kind: str) -> Callable:
     """Documents' BM25 vectors in ``DIRECTIONS`` random directions. A last, tiny random component tells equal documents apart."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -74,7 +85,7 @@ def _places(weight: np.ndarray, mean: float) -> Callable:
             found = np.zeros((len(batch), DIRECTIONS + 1))
             found[:, -1] = rng.random(len(batch)) * 1e-6
             for row, ids in zip(found, batch.column("ids")):
-                ids = np.frombuffer(ids.as_buffer(), dtype="<u4")
+                ids = np.frombuffer(ids.as_buffer(), dtype=kind)
                 terms, times = np.unique(ids, return_counts=True)
                 penalty = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * len(ids) / mean)
                 row[:-1] = (weight[terms] * times / (times + penalty)).astype(np.float32) @ directions[terms]
@@ -83,10 +94,10 @@ def _places(weight: np.ndarray, mean: float) -> Callable:
     return places
 
 
-def _sampled(places: Callable) -> Callable:
+def _sampled(places: Callable, kind: str) -> Callable:
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in places(batches):
-            tokens = [len(ids.as_buffer()) // 4 for ids in batch.column("ids")]
+            tokens = [len(ids.as_buffer()) // np.dtype(kind).itemsize for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), pa.array(tokens, pa.int64())], names=["place", "tokens"])
 
     return sampled
@@ -143,14 +154,14 @@ def _dealt(places: Callable, planes: Broadcast) -> Callable:
     return dealt
 
 
-def _by_content(encoded: DataFrame, weight: np.ndarray, docs: int, tokens: int, shard_tokens: int) -> DataFrame:
+def _by_content(encoded: DataFrame, weight: np.ndarray, docs: int, tokens: int, shard_tokens: int, kind: str) -> DataFrame:
     """Encoded documents with their shards; the rows of a shard follow each other in one partition."""
     shards = -(-tokens // shard_tokens)
-    places = _places(weight, tokens / max(docs, 1))
+    places = _places(weight, tokens / max(docs, 1), kind)
     planes = []
     if shards > 1:
         share = min(1.0, SAMPLE * shards / docs)
-        sample = encoded.select("ids").sample(share, seed=0).mapInArrow(_sampled(places), "place binary, tokens long").toArrow()
+        sample = encoded.select("ids").sample(share, seed=0).mapInArrow(_sampled(places, kind), "place binary, tokens long").toArrow()
         found = np.frombuffer(b"".join(sample.column("place").to_pylist())).reshape(-1, DIRECTIONS + 1)
         planes = shard_planes(found, sample.column("tokens").to_numpy(), shards)
     planes = encoded.sparkSession.sparkContext.broadcast(planes)  # one plane for each shard
@@ -251,7 +262,7 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, i
     return out
 
 
-def _packed(weight: np.ndarray, window: int, shard_tokens: int) -> Callable:
+def _packed(weight: np.ndarray, window: int, shard_tokens: int, kind: str) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
         names, docs, tokens, shard = [], [], 0, None
@@ -262,7 +273,7 @@ def _packed(weight: np.ndarray, window: int, shard_tokens: int) -> Callable:
             for pieces in pack_shard(docs, weight, window):
                 offset = 0
                 for doc, start, length in pieces:
-                    rows.append((names[doc], start, length, len(docs[doc]), sequence, offset, docs[doc][start : start + length].tobytes()))
+                    rows.append((names[doc], start, length, len(docs[doc]), sequence, offset, docs[doc][start : start + length].astype("<u4").tobytes()))
                     offset += length
                 sequence += 1
             types = [pa.int64()] * 6 + [pa.binary()]
@@ -276,7 +287,7 @@ def _packed(weight: np.ndarray, window: int, shard_tokens: int) -> Callable:
                     names, docs, tokens = [], [], 0
                 shard = own
                 names.append(doc_id)
-                docs.append(np.frombuffer(ids, dtype="<u4"))
+                docs.append(np.frombuffer(ids, dtype=kind))
                 tokens += len(docs[-1])
         if docs:
             yield flush()
@@ -292,14 +303,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window
     and null doc_ids are packed like others. Columns besides doc_id and text are not read. An empty
     table gives no sequences.
     """
-    encoded = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encoded(tokenizer, end_id), "doc_id long, ids binary"), "encoded")
-    counts = encoded.select("ids").mapInArrow(_term_documents, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    kind = id_type(tokenizer, end_id)
+    encoded = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encoded(tokenizer, end_id, kind), "doc_id long, ids binary"), "encoded")
+    counts = encoded.select("ids").mapInArrow(_term_documents(kind), "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     counts = {row.term: row.docs for row in counts.collect()}  # one row for each entry of the vocabulary, at most
     total, tokens = counts.pop(-1, 0), counts.pop(-2, 0)
     weight = np.zeros(max(counts, default=0) + 1)
     for term, n in counts.items():
         weight[term] = np.log(1 + (total - n + 0.5) / (n + 0.5))
-    return _by_content(encoded, weight, total, tokens, shard_tokens).mapInArrow(_packed(weight, window, shard_tokens), PIECES)
+    return _by_content(encoded, weight, total, tokens, shard_tokens, kind).mapInArrow(_packed(weight, window, shard_tokens, kind), PIECES)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.common import read_table, store
+from ordermart.llm.common import computed, read_table, store
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
@@ -179,8 +179,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Overlapping spans give one mark for each kind. Null and empty texts, and texts without
     spans, stay as they are. Repeated rows are masked alike. An empty table stays empty.
+
+    Texts are searched twice, to learn what secrets look like and to mask them, as storing them takes as much disk as the input.
     """
-    rows = store(find_spans(docs.select(F.struct("*").alias("masked_row"), "text"), "masked_row"), "spans")
+    rows = find_spans(docs.select(F.struct("*").alias("masked_row"), "text"), "masked_row")
+    rows = rows.withColumn("candidates", computed("candidates"))
     name = F.array(*[F.lit(kind) for kind in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 

@@ -7,6 +7,11 @@ import os
 import pytest
 
 import corpus_pipeline
+from ordermart.llm.common import shared_folder
+from ordermart.llm.language_profiles import keep_clean
+from ordermart.llm.packing import id_type
+from ordermart.llm.personal_data import mask_personal_data
+from ordermart.llm.tokens import tokenizer_path
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -44,3 +49,26 @@ def test_from_documents_to_sequences(spark, scratch):
 
 def test_no_documents_give_no_sequences(spark, scratch):
     assert run_on(spark, scratch, []).count() == 0
+
+
+def test_stages_store_no_second_copy_of_the_texts(spark):
+    """Storing texts with their counts or spans once took as much disk as the documents themselves."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(shared_folder(spark, "none")).getParent()
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def stored():
+        return {x.getPath().getName() for x in files.listStatus(folder)} if files.exists(folder) else set()
+
+    before = stored()
+    data = [(i, prose(i), "en", "web", None, 7, "x") for i in range(6)]
+    docs = spark.createDataFrame([*data, (6, "too short", "en", "web", None, 7, "x")], SCHEMA)
+    assert keep_clean(docs).count() == 6
+    assert mask_personal_data(docs).count() == 7
+    assert stored() == before
+
+
+def test_ids_of_a_small_vocabulary_take_two_bytes():
+    path = tokenizer_path("word_bpe_49k.json")
+    assert id_type(path, 2) == "<u2"
+    assert id_type(path, 1 << 16) == "<u4"
