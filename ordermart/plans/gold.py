@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +80,7 @@ FACT_SCHEMA = T.StructType(
 )
 
 GOLD_TABLES = ["dim_cliente", "dim_produto", "dim_revisao", "fato_pedidos"]
+NATURAL_KEYS = {"tb_cliente": "customer_id", "tb_produto": "product_id", "tb_revisao": "order_id", "tb_pedidos": "order_id"}
 
 VALIDATION_SCHEMA = T.StructType(
     [
@@ -99,14 +100,17 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def key_is_valid(df: DataFrame, key: str) -> bool:
-    """True when ``key`` is never NULL and never repeated (one aggregation job)."""
-    row = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.max("n").alias("max_n"), F.count(F.when(F.col(key).isNull(), 1)).alias("nulls"))
-        .first()
-    )
-    return row["max_n"] is None or (row["max_n"] <= 1 and row["nulls"] == 0)
+    """True when ``key`` is never NULL and never repeated.
+
+    Equal keys have equal hashes, which are shuffled in a quarter of the space.
+    So the keys themselves are only compared when a hash is repeated.
+    """
+    def repeated(value: Column) -> bool:
+        return not df.groupBy(value.alias("k")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty()
+
+    if not df.filter(F.col(key).isNull()).isEmpty():
+        return False
+    return not (repeated(F.xxhash64(key)) and repeated(F.col(key)))
 
 
 # Unkeyed projections (keys are added once the checks pass) ------------------
@@ -275,23 +279,29 @@ class GoldBuild:
 
 
 def build_gold(silver: dict[str, DataFrame], at: AtType = None) -> GoldBuild:
-    """Validate all four tables first, then build them; on any violation build none."""
+    """Check all keys, then build the four tables; on any violation build none.
+
+    A violation here is one that ``gold_load_validation`` lists. Missing keys show
+    as NULL surrogate keys in the fact, which is looked up once for the check and the load.
+    """
     spark = silver["tb_pedidos"].sparkSession
-    ok = gold_load_validation(silver).limit(1).count() == 0
-    if not ok:
-        return GoldBuild(
-            {
-                "dim_cliente": empty(spark, DIM_CUSTOMER_SCHEMA),
-                "dim_produto": empty(spark, DIM_PRODUCT_SCHEMA),
-                "dim_revisao": empty(spark, DIM_REVIEW_SCHEMA),
-                "fato_pedidos": empty(spark, FACT_SCHEMA),
-            },
-            False,
-        )
+    refused = GoldBuild(
+        {
+            "dim_cliente": empty(spark, DIM_CUSTOMER_SCHEMA),
+            "dim_produto": empty(spark, DIM_PRODUCT_SCHEMA),
+            "dim_revisao": empty(spark, DIM_REVIEW_SCHEMA),
+            "fato_pedidos": empty(spark, FACT_SCHEMA),
+        },
+        False,
+    )
+    if not all(key_is_valid(silver[table], key) for table, key in NATURAL_KEYS.items()):
+        return refused
     customers = dim_customer(silver["tb_cliente"], at, checked=True)
     products = dim_product(silver["tb_produto"], at, checked=True)
     reviews = dim_review(silver["tb_revisao"], at, checked=True)
     fact = fact_orders(silver["tb_pedidos"], customers, products, reviews, at, checked=True)
+    if not fact.filter("cliente_sk IS NULL OR produto_sk IS NULL OR revisao_sk IS NULL").isEmpty():
+        return refused
     return GoldBuild(
         {"dim_cliente": customers, "dim_produto": products, "dim_revisao": reviews, "fato_pedidos": fact}, True
     )

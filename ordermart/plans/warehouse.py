@@ -101,6 +101,9 @@ def star_sales_cube(store: TableStore) -> DataFrame:
 
 # Quarantine -------------------------------------------------------------------------
 
+BROADCAST_KEYS = 500_000
+"""Up to so many repeated keys are sent to every task; more are joined by a shuffle of the orders."""
+
 REASONS = {
     "bad_customer": ("tb_cliente", "customer_id"),
     "bad_product": ("tb_produto", "product_id"),
@@ -110,11 +113,19 @@ REASONS = {
 
 
 def _with_reasons(silver: dict[str, DataFrame]) -> DataFrame:
-    """Silver orders with a flag for each key rule that a row breaks: its key is NULL or on several rows of a table."""
+    """Silver orders with a flag for each key rule that a row breaks: its key is NULL or on several rows of a table.
+
+    Few customers and products have conflicting rows, as a rule, so orders needn't be shuffled to find them.
+    """
     rows = silver["tb_pedidos"]
     for flag, (table, key) in REASONS.items():
         repeated = silver[table].groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1))
-        rows = rows.join(repeated.select(key, F.lit(True).alias(flag)), key, "left")
+        repeated = repeated.select(key, F.lit(True).alias(flag))
+        if key != "order_id":
+            repeated = materialize(repeated)
+            if repeated.count() <= BROADCAST_KEYS:
+                repeated = F.broadcast(repeated)
+        rows = rows.join(repeated, key, "left")
         rows = rows.withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False)))
     return rows
 
@@ -130,7 +141,7 @@ def gold_load_with_quarantine(store: TableStore, records: DataFrame, at: AtType
     rows = materialize(_with_reasons(silver))
     is_bad = F.greatest(*REASONS)
     good = rows.where(~is_bad).drop(*REASONS)
-    used = {t: silver[t].join(good.select(key).distinct(), key, "left_semi") for t, key in list(REASONS.values())[:3]}
+    used = {t: materialize(silver[t].join(good.select(key).distinct(), key, "left_semi")) for t, key in list(REASONS.values())[:3]}
     if not jobs.refresh_gold(store, used | {"tb_pedidos": good}, at, also={QUARANTINE_TABLE: rows.where(is_bad)}):
         raise RuntimeError("orders that meet every key rule were refused by the gold checks")
     flags = [F.max(flag).alias(flag) for flag in REASONS]

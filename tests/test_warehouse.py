@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ordermart import runs
-from ordermart.plans import jobs, silver, texts, warehouse
+from ordermart.plans import gold, jobs, silver, texts, warehouse
 from ordermart.plans.bronze import bronze_orders
 from ordermart.sources.store import TableStore
 from tests.rowkit import feed_df, feed_row
@@ -64,6 +64,33 @@ def test_quarantine_holds_every_order_that_breaks_a_rule(spark, scratch):
     assert store.read(*warehouse.QUARANTINE_TABLE).count() == 5
 
 
+def test_orders_stay_in_place_while_conflicting_customers_and_products_are_marked(spark, monkeypatch):
+    rows = [
+        feed_row(order_id="a", customer_id="c1"),
+        feed_row(order_id="b", customer_id="c2", product_id="p2"),
+        feed_row(order_id="c", customer_id="c2", product_id="p2", customer_city="outra", product_weight_g=1.0),
+    ]
+    tables = silver.silver_tables(bronze_orders(feed_df(spark, rows)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = []
+        for most, moved in ((warehouse.BROADCAST_KEYS, False), (0, True)):
+            monkeypatch.setattr(warehouse, "BROADCAST_KEYS", most)
+            marked = warehouse._with_reasons(tables)
+            plan = marked._jdf.queryExecution().executedPlan().toString()
+            assert ["hashpartitioning(customer_id" in plan, "hashpartitioning(product_id" in plan] == [moved, moved]
+            found.append(sorted(marked.select("order_id", "bad_customer", "bad_product").collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found[0] == found[1] == [("a", False, False), ("b", True, True), ("c", True, True)]
+
+
+def test_keys_are_valid_if_neither_null_nor_repeated(spark):
+    for keys, valid in ((["a", "b"], True), ([], True), (["a", "a"], False), (["a", None], False)):
+        assert gold.key_is_valid(spark.createDataFrame([(key,) for key in keys], "key string"), "key") is valid
+
+
 @pytest.mark.parametrize("failing", ["load_bronze", "_silver_counts", "refresh_gold"])
 def test_daily_run_stops_after_a_failing_layer(spark, scratch, monkeypatch, caplog, failing):
     store, feed = TableStore(spark, scratch), feed_df(spark, [feed_row()])
